@@ -232,3 +232,92 @@ def future_placeholders(spark, data_dir):
 
 def future_rows_ewm(spark, data_dir):
     return impute.future_rows_ewm(_t(spark, data_dir, "monthly_series"))
+
+
+# --- features ----------------------------------------------------------------------------------
+
+from revplan.operators import features as _features  # noqa: E402
+
+
+def features_core(spark, data_dir):
+    return _features.features_core(_t(spark, data_dir, "monthly_series"))
+
+
+def features_run_rate(spark, data_dir):
+    return _features.features_run_rate(_t(spark, data_dir, "monthly_series"))
+
+
+def features_basic(spark, data_dir):
+    return _features.features_basic(_t(spark, data_dir, "monthly_series"))
+
+
+def features_advanced(spark, data_dir):
+    return _features.features_advanced(_t(spark, data_dir, "monthly_series"))
+
+
+def features_signals(spark, data_dir):
+    return _features.features_signals(_t(spark, data_dir, "monthly_series"))
+
+
+def features_history(spark, data_dir):
+    return _features.features_history(_t(spark, data_dir, "monthly_series"))
+
+
+def calendar_features(spark, data_dir):
+    return _features.calendar_features(_t(spark, data_dir, "monthly_series"))
+
+
+def run_rate_features(spark, data_dir):
+    return _features.run_rate_features(_t(spark, data_dir, "monthly_series"))
+
+
+def tag_features(spark, data_dir):
+    return _features.tag_features(_features.registry_feature_names(_t(spark, data_dir, "model_registry")))
+
+
+def impute_by_policy(spark, data_dir):
+    feats = _features.features_run_rate(_t(spark, data_dir, "monthly_series"))
+    return impute.impute_by_policy(feats, _features.RUN_RATE_CANDIDATES)
+
+
+# --- scaling, folds and models --------------------------------------------------------------------
+
+from revplan.operators import models as _models  # noqa: E402
+from revplan.operators import scaling as _scaling  # noqa: E402
+
+
+def train_medians(spark, data_dir):
+    return _scaling.train_medians(_t(spark, data_dir, "monthly_series"))
+
+
+def scale_standard(spark, data_dir):
+    return _scaling.scale_standard(_t(spark, data_dir, "monthly_series"))
+
+
+def scale_robust(spark, data_dir):
+    return _scaling.scale_robust(_t(spark, data_dir, "monthly_series"))
+
+
+def folds_expanding(spark, data_dir):
+    return _scaling.folds_expanding(_t(spark, data_dir, "monthly_series"))
+
+
+def folds_leave_one_out(spark, data_dir):
+    return _scaling.folds_leave_one_out(_t(spark, data_dir, "monthly_series"))
+
+
+def ridge_cv(spark, data_dir):
+    return _models.ridge_cv(_t(spark, data_dir, "monthly_series"))
+
+
+def elastic_net(spark, data_dir):
+    return _models.elastic_net(_t(spark, data_dir, "monthly_series"))
+
+
+def model_search(spark, data_dir):
+    return _models.model_search(_t(spark, data_dir, "monthly_series"))
+
+
+def predict(spark, data_dir):
+    bundles = registry.scoring_bundles(_t(spark, data_dir, "model_registry"))
+    return _models.predict(_t(spark, data_dir, "monthly_series"), bundles)

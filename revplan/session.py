@@ -20,6 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 
@@ -45,3 +46,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable, using the configured shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         shared_dir(spark, "init")
+
+
+def ship_by_value(*modules) -> None:
+    """Serialize functions of these modules with their code, so Python workers need not import the package.
+
+    Grouped pandas functions are pickled on the driver; registering their
+    modules by value makes tasks self-contained on any executor image that has
+    only pyspark, numpy and pandas installed.
+    """
+    from pyspark import cloudpickle
+
+    for m in modules:
+        try:
+            cloudpickle.register_pickle_by_value(m)
+        except ValueError:
+            pass
