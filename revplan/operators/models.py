@@ -214,7 +214,7 @@ def _calendar_window():
 def score_expr(values: str = "values") -> F.Column:
     """intercept + Σ coef·(value or median − center)/scale over the bundle's features (scale 0 read as 1)."""
     def term(acc, i):
-        v = F.coalesce(F.col(values)[F.element_at("features", i)], F.element_at("medians", i))
+        v = F.coalesce(F.try_element_at(F.col(values), F.element_at("features", i)), F.element_at("medians", i))
         sc = F.element_at("scales", i)
         sc = F.when(sc == 0, F.lit(1.0)).otherwise(sc)
         return acc + F.element_at("coefficients", i) * (v - F.element_at("centers", i)) / sc

@@ -321,3 +321,66 @@ def model_search(spark, data_dir):
 def predict(spark, data_dir):
     bundles = registry.scoring_bundles(_t(spark, data_dir, "model_registry"))
     return _models.predict(_t(spark, data_dir, "monthly_series"), bundles)
+
+
+# --- forecasts and evaluation ------------------------------------------------------------------
+
+from revplan.operators import evaluate as _evaluate  # noqa: E402
+from revplan.operators import forecast as _forecast  # noqa: E402
+
+
+def trend_band(spark, data_dir):
+    return _forecast.trend_band(_t(spark, data_dir, "monthly_series"))
+
+
+def horizon_features(spark, data_dir):
+    return _forecast.horizon_features(_t(spark, data_dir, "monthly_series"))
+
+
+def project_features(spark, data_dir):
+    return _forecast.project_features(_t(spark, data_dir, "monthly_series"))
+
+
+def year_end_forecast(spark, data_dir):
+    return _forecast.year_end_forecast(_t(spark, data_dir, "monthly_series"))
+
+
+def prediction_intervals(spark, data_dir):
+    return _forecast.prediction_intervals(_t(spark, data_dir, "monthly_series"))
+
+
+def cumulative_path(spark, data_dir):
+    return _forecast.cumulative_path(_t(spark, data_dir, "monthly_series"))
+
+
+def sitting_month_view(spark, data_dir):
+    return _forecast.sitting_month_view(_t(spark, data_dir, "monthly_series"))
+
+
+def forecast_recursive(spark, data_dir):
+    bundles = registry.scoring_bundles(_t(spark, data_dir, "model_registry"))
+    return _forecast.forecast_recursive(_t(spark, data_dir, "monthly_series"), bundles)
+
+
+def forecast_errors(spark, data_dir):
+    return _evaluate.forecast_errors(_t(spark, data_dir, "monthly_series"))
+
+
+def accuracy_metrics(spark, data_dir):
+    return _evaluate.run_rate_accuracy(_t(spark, data_dir, "monthly_series"))
+
+
+def extended_metrics(spark, data_dir):
+    return _evaluate.run_rate_extended(_t(spark, data_dir, "monthly_series"))
+
+
+def directional_accuracy(spark, data_dir):
+    return _evaluate.run_rate_directional(_t(spark, data_dir, "monthly_series"))
+
+
+def backtest_summary(spark, data_dir):
+    return _evaluate.backtest_summary(_t(spark, data_dir, "monthly_series"))
+
+
+def backtest_overall(spark, data_dir):
+    return _evaluate.backtest_overall(_evaluate.backtest_summary(_t(spark, data_dir, "monthly_series")))
