@@ -384,3 +384,108 @@ def backtest_summary(spark, data_dir):
 
 def backtest_overall(spark, data_dir):
     return _evaluate.backtest_overall(_evaluate.backtest_summary(_t(spark, data_dir, "monthly_series")))
+
+
+# --- screening and selection ---------------------------------------------------------------------
+
+from revplan.operators import selection as _selection  # noqa: E402
+
+
+def select_by_null_rate(spark, data_dir):
+    return _selection.select_by_null_rate(series.training_rows(_t(spark, data_dir, "monthly_series")))
+
+
+def leakage_screen(spark, data_dir):
+    return _selection.leakage_screen(series.training_rows(_t(spark, data_dir, "monthly_series")))
+
+
+def prune_correlated(spark, data_dir):
+    return _selection.prune_correlated(series.training_rows(_t(spark, data_dir, "monthly_series")))
+
+
+def prune_collinear(spark, data_dir):
+    return _selection.prune_collinear(series.training_rows(_t(spark, data_dir, "monthly_series")))
+
+
+def select_by_lasso(spark, data_dir):
+    feats = _features.features_core(_t(spark, data_dir, "monthly_series"))
+    return _selection.select_by_lasso(feats, _features.CORE_FEATURES)
+
+
+# --- vintage tables and closed actuals --------------------------------------------------------------
+
+from revplan.operators import actuals as _actuals  # noqa: E402
+from revplan.operators import vintages as _vintages  # noqa: E402
+
+
+def closed_actuals_monthly(spark, data_dir):
+    return _actuals.closed_actuals_monthly(_t(spark, data_dir, "closed_actuals"))
+
+
+def ingest_vintages(spark, data_dir):
+    return _vintages.ingest_vintages(_t(spark, data_dir, "deal_ledger"))
+
+
+def upsert_features(spark, data_dir):
+    return _vintages.upsert_features(_t(spark, data_dir, "deal_ledger"))
+
+
+def upsert_forecasts(spark, data_dir):
+    return _vintages.upsert_forecasts(_t(spark, data_dir, "deal_ledger"))
+
+
+# --- explanations ----------------------------------------------------------------------------------
+
+from revplan.operators import explain as _explain  # noqa: E402
+
+
+def _bundles(spark, data_dir):
+    return registry.scoring_bundles(_t(spark, data_dir, "model_registry"))
+
+
+def feature_importance(spark, data_dir):
+    return _explain.feature_importance(_t(spark, data_dir, "model_registry"))
+
+
+def importance_concentration(spark, data_dir):
+    return _explain.importance_concentration(_t(spark, data_dir, "model_registry"))
+
+
+def importance_by_group(spark, data_dir):
+    return _explain.importance_by_group(_t(spark, data_dir, "model_registry"))
+
+
+def attribution_linear(spark, data_dir):
+    return _explain.attribution_linear(_t(spark, data_dir, "monthly_series"), _bundles(spark, data_dir))
+
+
+def attribution_global(spark, data_dir):
+    return _explain.attribution_global(attribution_linear(spark, data_dir))
+
+
+def attribution_interactions(spark, data_dir):
+    return _explain.attribution_interactions(attribution_linear(spark, data_dir))
+
+
+def attribution_sampled(spark, data_dir):
+    return _explain.attribution_sampled(_t(spark, data_dir, "monthly_series"), _bundles(spark, data_dir))
+
+
+def local_surrogate(spark, data_dir):
+    return _explain.local_surrogate(_t(spark, data_dir, "monthly_series"), _bundles(spark, data_dir))
+
+
+def local_surrogate_summary(spark, data_dir):
+    return _explain.local_surrogate_summary(local_surrogate(spark, data_dir))
+
+
+def unscale_surrogate_bounds(spark, data_dir):
+    return _explain.unscale_surrogate_bounds(_t(spark, data_dir, "monthly_series"), _bundles(spark, data_dir))
+
+
+def forecast_briefing(spark, data_dir):
+    ms = _t(spark, data_dir, "monthly_series")
+    reg = _t(spark, data_dir, "model_registry")
+    bundles = registry.scoring_bundles(reg)
+    contrib = _explain.attribution_linear(ms, bundles)
+    return _explain.forecast_briefing(reg, bundles, ms, series.target_profile(ms), contrib)
