@@ -193,33 +193,42 @@ def sitting_month_view(ms: DataFrame, year: int = 2025) -> DataFrame:
     )
 
 
-def forecast_recursive(ms: DataFrame, bundles: DataFrame, year: int = 2026, month: int | None = None, burn: float = 0.9) -> DataFrame:
-    """Recursive forecast from a sitting month to December with each series' registry bundle.
-
-    The sitting month is ``month``, or by default each series' first month of
-    ``year`` without an actual.  History h holds the series' non-null actuals
-    before the sitting month; at each step the bundle is scored on a value map
-    built from h (revenue lags and three-month mean), last year's same-month
-    actual, calendar terms and the rest-of-year amounts, then the prediction is
-    appended to h.  Between steps the rest-of-year amounts burn down by
-    ``burn`` × prediction (never below zero), split pro rata across signed,
-    unsigned and pipeline.  Rows: one per (model, target month) with errors
-    where an actual exists.
-    """
+def sitting_months(ms: DataFrame, year: int = 2026, month: int | None = None) -> DataFrame:
+    """(series_id, sit_year, m): ``month``, or each series' first month of ``year`` without an actual."""
     df = series_rows(ms)
     if month is None:
         sit = df.filter((F.col("year") == year) & F.col("actual_revenue").isNull()).groupBy("series_id").agg(F.min("month_num").alias("m"))
     else:
         sit = df.filter(F.col("year") == year).select("series_id").distinct().withColumn("m", F.lit(month))
+    return sit.withColumn("sit_year", F.lit(year))
+
+
+def forecast_recursive(ms: DataFrame, bundles: DataFrame, year: int = 2026, month: int | None = None, burn: float = 0.9, sitting: DataFrame | None = None) -> DataFrame:
+    """Recursive forecast from a sitting month to December with each series' registry bundle.
+
+    ``sitting`` lists (series_id, sit_year, m) runs; by default one run per
+    series sitting in ``month`` of ``year``, or in its first month of ``year``
+    without an actual.  History h holds the series' non-null actuals before the
+    sitting month; at each step the bundle scores a value map built from h
+    (revenue lags and three-month mean), last year's same-month actual,
+    calendar terms and the rest-of-year amounts, and the prediction is appended
+    to h.  Between steps the rest-of-year amounts burn down by ``burn`` ×
+    prediction (never below zero), pro rata across signed, unsigned and
+    pipeline.  Rows: one per (model, run, target month), with errors where an
+    actual exists.
+    """
+    df = series_rows(ms)
+    sit = sitting if sitting is not None else sitting_months(ms, year, month)
     d = df.join(sit, "series_id")
-    before = (F.col("year") < year) | ((F.col("year") == year) & (F.col("month_num") < F.col("m")))
-    hist = d.groupBy("series_id", "m").agg(
+    sy = F.col("sit_year")
+    before = (F.col("year") < sy) | ((F.col("year") == sy) & (F.col("month_num") < F.col("m")))
+    hist = d.groupBy("series_id", "sit_year", "m").agg(
         F.sort_array(F.collect_list(F.when(before & F.col("actual_revenue").isNotNull(), F.struct("year", "month_num", "actual_revenue")))).alias("h"),
-        F.first(F.when((F.col("year") == year) & (F.col("month_num") == F.col("m")), F.struct(*INPUTS)), ignorenulls=True).alias("row"),
-        F.collect_list(F.when(F.col("year") == year - 1, F.struct("month_num", "actual_revenue"))).alias("ly"),
+        F.first(F.when((F.col("year") == sy) & (F.col("month_num") == F.col("m")), F.struct(*INPUTS)), ignorenulls=True).alias("row"),
+        F.collect_list(F.when(F.col("year") == sy - 1, F.struct("month_num", "actual_revenue"))).alias("ly"),
     )
     hist = hist.filter(F.col("row").isNotNull()).select(
-        "series_id", "m", F.transform("h", lambda e: e["actual_revenue"]).alias("h"), "row",
+        "series_id", "sit_year", "m", F.transform("h", lambda e: e["actual_revenue"]).alias("h"), "row",
         F.map_from_entries("ly").alias("ly"),
     )
     b = bundles.select("model_name", "series_id", "version", "intercept", "features", "coefficients", "medians", "centers", "scales")
@@ -253,12 +262,12 @@ def forecast_recursive(ms: DataFrame, bundles: DataFrame, year: int = 2026, mont
         acc -> acc.out)"""
     share_e = share.replace("PRED", f"({pred})")
     expr = step.replace("SHARE", f"({share_e})").replace("PRED", f"({pred})")
-    out = x.select("model_name", "series_id", "version", F.col("m").alias("sitting_month"), F.inline(F.expr(expr)))
-    act = df.filter(F.col("year") == year).select("series_id", F.col("month_num").alias("target_month"), F.col("actual_revenue").alias("actual"))
-    out = out.join(act, ["series_id", "target_month"], "left")
+    out = x.select("model_name", "series_id", "version", F.col("sit_year").alias("year"), F.col("m").alias("sitting_month"), F.inline(F.expr(expr)))
+    act = df.select("series_id", "year", F.col("month_num").alias("target_month"), F.col("actual_revenue").alias("actual"))
+    out = out.join(act, ["series_id", "year", "target_month"], "left")
     err = F.col("actual") - F.col("predicted")
     return out.select(
-        "model_name", "series_id", "version", F.lit(year).alias("year"), "sitting_month", F.col("target_month").cast("int"),
+        "model_name", "series_id", "version", F.col("year").cast("int"), "sitting_month", F.col("target_month").cast("int"),
         (F.col("target_month") - F.col("sitting_month")).cast("int").alias("step"),
         "predicted", "actual", F.col("actual").isNotNull().alias("has_actual"),
         err.alias("error"), F.abs(err).alias("abs_error"),

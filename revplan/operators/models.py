@@ -22,7 +22,7 @@ from revplan.operators.scaling import scaled_training
 from revplan.operators.series import INPUTS, series_rows, with_position
 from revplan.session import ship_by_value
 
-ship_by_value(linear, sys.modules[__name__])
+ship_by_value(sys.modules["revplan"])
 
 # Ridge penalties searched by cross-validation: 50 values spaced evenly in log10 from 0.1 to 10^4.
 RIDGE_ALPHAS = [10 ** (-1 + 5 * i / 49) for i in range(50)]

@@ -489,3 +489,55 @@ def forecast_briefing(spark, data_dir):
     bundles = registry.scoring_bundles(reg)
     contrib = _explain.attribution_linear(ms, bundles)
     return _explain.forecast_briefing(reg, bundles, ms, series.target_profile(ms), contrib)
+
+
+# --- end-to-end flows ---------------------------------------------------------------------------------
+
+from revplan.plans import production as _production  # noqa: E402
+
+
+def vintage_quality_report(spark, data_dir):  # noqa: F811
+    return _production.vintage_quality_report(_t(spark, data_dir, "deal_ledger"))
+
+
+def vintage_features(spark, data_dir):
+    return _production.vintage_features(_t(spark, data_dir, "deal_ledger"), _t(spark, data_dir, "closed_actuals"))
+
+
+def train_and_register(spark, data_dir):
+    return _production.train_and_register(
+        _t(spark, data_dir, "monthly_series"), _t(spark, data_dir, "model_config"), _t(spark, data_dir, "model_registry")
+    )
+
+
+def recursive_forecast_publish(spark, data_dir):
+    return _production.recursive_forecast_publish(_t(spark, data_dir, "monthly_series"), _t(spark, data_dir, "model_registry"))
+
+
+def model_search_backtest(spark, data_dir):
+    return _production.model_search_backtest(_t(spark, data_dir, "monthly_series"))
+
+
+def forecast_direct(spark, data_dir):
+    return _production.forecast_direct(_t(spark, data_dir, "monthly_series"))
+
+
+def projected_feature_forecast(spark, data_dir):
+    return _production.projected_feature_forecast(_t(spark, data_dir, "monthly_series"))
+
+
+def forecast_output(spark, data_dir):
+    return _production.forecast_output(
+        _t(spark, data_dir, "deal_ledger"), _t(spark, data_dir, "monthly_series"), _t(spark, data_dir, "model_registry")
+    )
+
+
+def explanation_report(spark, data_dir):
+    return _production.explanation_report(_t(spark, data_dir, "model_registry"), _t(spark, data_dir, "monthly_series"))
+
+
+def monthly_production_run(spark, data_dir):
+    return _production.monthly_production_run(
+        _t(spark, data_dir, "landing_files"), _t(spark, data_dir, "deal_ledger"), _t(spark, data_dir, "monthly_series"),
+        _t(spark, data_dir, "model_registry"), _t(spark, data_dir, "model_config"),
+    )
