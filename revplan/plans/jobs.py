@@ -10,6 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revplan.operators import impute, ledger, quality, series, smoothing
+from revplan.operators import features as _features
+from revplan.operators import models as _models
+from revplan.operators import scaling as _scaling
+from revplan.operators import evaluate as _evaluate
+from revplan.operators import forecast as _forecast
+from revplan.operators import selection as _selection
+from revplan.operators import actuals as _actuals
+from revplan.operators import vintages as _vintages
+from revplan.operators import explain as _explain
+from revplan.plans import production as _production
 from revplan.sources import landing, registry
 from revplan.sources.tables import read_table
 
@@ -144,10 +154,6 @@ def ledger_quantiles_approx(spark, data_dir):
     return quality.ledger_quantiles_approx(_t(spark, data_dir, "deal_ledger"))
 
 
-def vintage_quality_report(spark, data_dir):
-    return quality.check_results(_t(spark, data_dir, "deal_ledger"))
-
-
 # --- monthly series ----------------------------------------------------------------------------
 
 def load_monthly_series(spark, data_dir):
@@ -236,7 +242,6 @@ def future_rows_ewm(spark, data_dir):
 
 # --- features ----------------------------------------------------------------------------------
 
-from revplan.operators import features as _features  # noqa: E402
 
 
 def features_core(spark, data_dir):
@@ -282,8 +287,6 @@ def impute_by_policy(spark, data_dir):
 
 # --- scaling, folds and models --------------------------------------------------------------------
 
-from revplan.operators import models as _models  # noqa: E402
-from revplan.operators import scaling as _scaling  # noqa: E402
 
 
 def train_medians(spark, data_dir):
@@ -325,8 +328,6 @@ def predict(spark, data_dir):
 
 # --- forecasts and evaluation ------------------------------------------------------------------
 
-from revplan.operators import evaluate as _evaluate  # noqa: E402
-from revplan.operators import forecast as _forecast  # noqa: E402
 
 
 def trend_band(spark, data_dir):
@@ -388,7 +389,6 @@ def backtest_overall(spark, data_dir):
 
 # --- screening and selection ---------------------------------------------------------------------
 
-from revplan.operators import selection as _selection  # noqa: E402
 
 
 def select_by_null_rate(spark, data_dir):
@@ -414,8 +414,6 @@ def select_by_lasso(spark, data_dir):
 
 # --- vintage tables and closed actuals --------------------------------------------------------------
 
-from revplan.operators import actuals as _actuals  # noqa: E402
-from revplan.operators import vintages as _vintages  # noqa: E402
 
 
 def closed_actuals_monthly(spark, data_dir):
@@ -436,7 +434,6 @@ def upsert_forecasts(spark, data_dir):
 
 # --- explanations ----------------------------------------------------------------------------------
 
-from revplan.operators import explain as _explain  # noqa: E402
 
 
 def _bundles(spark, data_dir):
@@ -493,10 +490,9 @@ def forecast_briefing(spark, data_dir):
 
 # --- end-to-end flows ---------------------------------------------------------------------------------
 
-from revplan.plans import production as _production  # noqa: E402
 
 
-def vintage_quality_report(spark, data_dir):  # noqa: F811
+def vintage_quality_report(spark, data_dir):
     return _production.vintage_quality_report(_t(spark, data_dir, "deal_ledger"))
 
 

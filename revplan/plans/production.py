@@ -183,7 +183,10 @@ def fit_ridge_bundles(train: DataFrame, candidates, kept: DataFrame, alphas=mode
     schema = "series_id bigint, features array<string>, alpha double, intercept double, coefficients array<double>, mae double, rmse double, mape double, r2 double"
     fits = z.groupBy("series_id").applyInPandas(_ridge_bundle_group(cand, list(alphas), k, min_rows), schema)
     fits = fits.join(scmap, "series_id")
-    arr = lambda fld: F.transform("features", lambda f: F.col("_sc")[f][fld])
+
+    def arr(fld):
+        return F.transform("features", lambda f: F.col("_sc")[f][fld])
+
     return fits.select(
         "series_id", "features", "alpha", "intercept", "coefficients",
         arr("median").alias("medians"), arr("center").alias("centers"), arr("scale").alias("scales"),
