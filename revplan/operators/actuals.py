@@ -27,3 +27,16 @@ def closed_actuals_monthly(postings: DataFrame, as_of: datetime | None = None, l
         F.count_if(late).alias("late_postings"),
         F.max("posted_at").alias("last_posted_at"),
     )
+
+
+# Reference SQL (DuckDB dialect) for ``closed_actuals_monthly`` with no cut-off.
+CLOSED_MONTHLY_ACTUALS_SQL = """
+WITH postings AS (SELECT * FROM closed_actuals QUALIFY ROW_NUMBER() OVER (PARTITION BY posting_id) = 1)
+SELECT client_code, business_unit, fiscal_year, fiscal_month,
+       SUM(amount) AS actual,
+       COUNT(DISTINCT posting_id) AS n_postings,
+       COUNT(*) FILTER (WHERE posted_at > CAST(last_day(make_date(fiscal_year, fiscal_month, 1)) + INTERVAL 30 DAY AS TIMESTAMP)) AS late_postings,
+       MAX(posted_at) AS last_posted_at
+FROM postings
+GROUP BY client_code, business_unit, fiscal_year, fiscal_month
+"""

@@ -124,11 +124,11 @@ def _search_group(features, grid):
         folds = loo_or_expanding(n)
         rows = []
         for order, (family, a, r) in enumerate(grid):
+            c, b = linear.fit(X, y, family, a, r)
             maes = []
             for tr, te in folds:
-                c, b = linear.fit(X[tr], y[tr], family, a, r)
-                maes.append(float(np.mean(np.abs(y[te] - (c + X[te] @ b)))))
-            c, b = linear.fit(X, y, family, a, r)
+                cf, bf = linear.fit(X[tr], y[tr], family, a, r, start=b)
+                maes.append(float(np.mean(np.abs(y[te] - (cf + X[te] @ bf)))))
             pred = c + X @ b
             err = y - pred
             nz = y != 0

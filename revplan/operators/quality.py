@@ -309,3 +309,40 @@ def dq_health_score(ledger: DataFrame, lo: int = 1000, hi: int = 100000, gate: f
 def gate_files(ledger: DataFrame, scores: DataFrame) -> DataFrame:
     """Only the rows of files allowed to run."""
     return ledger.join(scores.filter("may_run").select("source_file"), "source_file", "left_semi")
+
+
+# Reference SQL (DuckDB dialect) over the raw ``deal_ledger`` table, stating what
+# the checks above return; tests compare the Spark results with it.
+
+DUPLICATE_ROWS_SQL = """
+WITH counted AS (SELECT source_file, COUNT(*) AS n_rows FROM deal_ledger GROUP BY source_file),
+     distinct_rows AS (SELECT source_file, COUNT(*) AS n_distinct FROM (SELECT DISTINCT * FROM deal_ledger) GROUP BY source_file)
+SELECT source_file, n_rows, n_rows - n_distinct AS duplicate_rows, 100.0 * (n_rows - n_distinct) / n_rows AS duplicate_pct
+FROM counted JOIN distinct_rows USING (source_file)
+"""
+
+NEGATIVE_AMOUNTS_SQL = """
+SELECT source_file, column_name, COUNT(*) FILTER (WHERE isfinite(value) AND value < 0) AS n_negative
+FROM (
+  SELECT source_file,
+         UNNEST(['forecast_jan', 'forecast_feb', 'forecast_mar', 'forecast_apr', 'forecast_may', 'forecast_jun',
+                 'forecast_jul', 'forecast_aug', 'forecast_sep', 'forecast_oct', 'forecast_nov', 'forecast_dec']) AS column_name,
+         UNNEST([forecast_jan, forecast_feb, forecast_mar, forecast_apr, forecast_may, forecast_jun,
+                 forecast_jul, forecast_aug, forecast_sep, forecast_oct, forecast_nov, forecast_dec]) AS value
+  FROM deal_ledger
+)
+GROUP BY source_file, column_name
+"""
+
+FILE_ROW_COUNTS_SQL = """
+WITH cols AS (SELECT column_name FROM information_schema.columns WHERE table_name = 'deal_ledger')
+SELECT source_file, COUNT(*) AS n_rows,
+       CAST((SELECT COUNT(*) FROM cols) AS INTEGER) AS n_columns,
+       CAST((SELECT COUNT(*) FROM cols WHERE column_name IN (
+           'revenue_category', 'probability_per', 'forecast_jan', 'forecast_feb', 'forecast_mar', 'forecast_apr',
+           'forecast_may', 'forecast_jun', 'forecast_jul', 'forecast_aug', 'forecast_sep', 'forecast_oct',
+           'forecast_nov', 'forecast_dec')) AS INTEGER) AS required_present,
+       COUNT(*) BETWEEN 1000 AND 100000 AS in_range
+FROM deal_ledger
+GROUP BY source_file
+"""

@@ -203,3 +203,35 @@ def with_position(df: DataFrame) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["UNBOUNDED"]
+
+
+# Reference SQL (DuckDB dialect) over the raw ``monthly_series`` table.
+
+MISSING_MONTHS_SQL = """
+WITH present AS (SELECT DISTINCT series_id, year, month_num FROM monthly_series),
+     span AS (SELECT series_id, MIN(year) AS y0, MAX(year) AS y1 FROM present GROUP BY series_id),
+     grid AS (SELECT series_id, y.year, m.month_num
+              FROM span, LATERAL (SELECT UNNEST(range(y0, y1 + 1)) AS year) y,
+                   (SELECT UNNEST(range(1, 13)) AS month_num) m)
+SELECT g.series_id, CAST(g.year AS INTEGER) AS year, CAST(g.month_num AS INTEGER) AS month_num
+FROM grid g ANTI JOIN present p ON g.series_id = p.series_id AND g.year = p.year AND g.month_num = p.month_num
+"""
+
+CALENDAR_LOOKUP_SQL = """
+WITH rows AS (
+  SELECT series_id, year, month_num, actual_revenue, year * 12 + month_num AS t
+  FROM monthly_series
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY series_id, year, month_num ORDER BY row_index) = 1
+)
+SELECT r.series_id, r.year, r.month_num, r.actual_revenue,
+       pm.actual_revenue AS prev_month_revenue, py.actual_revenue AS prev_year_revenue
+FROM rows r
+LEFT JOIN rows pm ON pm.series_id = r.series_id AND pm.t = r.t - 1
+LEFT JOIN rows py ON py.series_id = r.series_id AND py.t = r.t - 12
+"""
+
+HORIZON_GRID_SQL = """
+WITH sitting AS (SELECT DISTINCT series_id, month_num AS sitting_month FROM monthly_series WHERE year = 2026)
+SELECT series_id, sitting_month, CAST(target_month AS INTEGER) AS target_month, CAST(target_month - sitting_month AS INTEGER) AS horizon
+FROM sitting, LATERAL (SELECT UNNEST(range(sitting_month, 13)) AS target_month)
+"""

@@ -45,3 +45,19 @@ def trend_slope(ms: DataFrame, months: int = 6) -> DataFrame:
     w = Window.partitionBy("series_id").orderBy("t").rangeBetween(-months, -1)
     slope = F.regr_slope(F.col("actual_revenue"), F.col("t").cast("double")).over(w)
     return df.select(*KEY, slope.alias(f"slope_{months}"))
+
+
+# Reference SQL (DuckDB dialect) for ``period_to_date_revenue`` over the raw ``monthly_series`` table.
+PERIOD_TO_DATE_SQL = """
+WITH rows AS (
+  SELECT series_id, year, month_num, actual_revenue, (month_num - 1) // 3 AS q
+  FROM monthly_series
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY series_id, year, month_num ORDER BY row_index) = 1
+)
+SELECT series_id, year, month_num,
+       CASE WHEN actual_revenue IS NULL THEN NULL
+            ELSE SUM(actual_revenue) OVER (PARTITION BY series_id, year ORDER BY month_num) END AS ytd,
+       CASE WHEN actual_revenue IS NULL THEN NULL
+            ELSE SUM(actual_revenue) OVER (PARTITION BY series_id, year, q ORDER BY month_num) END AS qtd
+FROM rows
+"""

@@ -373,7 +373,7 @@ def projected_feature_forecast(ms: DataFrame, year: int = 2026, month: int = 6,
     from revplan.operators.scaling import scaled_training, scale_standard
 
     base = series.series_rows(ms)
-    hist = base.filter(F.col("year") < year)
+    hist = ms.filter(F.col("year") < year)
     train = scaled_training(hist, series.INPUTS, "standard")
     fits = models.fit_on_scaled(train, series.INPUTS, "elastic_net", alpha, l1_ratio)
     med = training_medians(series.training_rows(hist), series.INPUTS)
