@@ -117,25 +117,51 @@ def elastic_net(ms: DataFrame, inputs=INPUTS, alpha: float = 0.1, l1_ratio: floa
     return fit_on_scaled(train, inputs, "elastic_net", alpha, l1_ratio)
 
 
+def search_blocks(grid):
+    """Grid entries split by solver: closed-form ridge, and one batched coordinate descent for the rest.
+
+    Each block is one task per series; the descent block solves every lasso and
+    elastic-net candidate, full data and every fold, in one vectorized batch.
+    """
+    ridge = [(order, family, a, r) for order, (family, a, r) in enumerate(grid) if family == "ridge"]
+    descent = [(order, family, a, r) for order, (family, a, r) in enumerate(grid) if family != "ridge"]
+    return [block for block in (ridge, descent) if block]
+
+
+def _mix(family, ratio):
+    return 1.0 if family == "lasso" else (0.5 if ratio is None else ratio)
+
+
+def _grid_fits(X, y, entries, folds):
+    """Full-data fit of every entry and its fit on every fold, each fold fitted from scratch."""
+    if all(family == "ridge" for _, family, _, _ in entries):
+        full = [linear.ridge_fit(X, y, a) for _, _, a, _ in entries]
+        return full, [[linear.ridge_fit(X[tr], y[tr], a) for tr, _ in folds] for _, _, a, _ in entries]
+    rows = [np.arange(len(y))] + [tr for tr, _ in folds]
+    flat = linear.enet_fit_many([(X[r], y[r], a, _mix(f, ratio), None) for _, f, a, ratio in entries for r in rows])
+    m = len(rows)
+    per_entry = [flat[i * m:(i + 1) * m] for i in range(len(entries))]
+    return [fits[0] for fits in per_entry], [fits[1:] for fits in per_entry]
+
+
 def _search_group(features, grid):
+    blocks = search_blocks(grid)
+
     def run(key, pdf):
+        entries = blocks[int(key[1])]
         X, y = _matrix(pdf, features)
-        n = len(y)
-        folds = loo_or_expanding(n)
+        folds = loo_or_expanding(len(y))
+        full, fold_fits = _grid_fits(X, y, entries, folds)
         rows = []
-        for order, (family, a, r) in enumerate(grid):
-            c, b = linear.fit(X, y, family, a, r)
-            maes = []
-            for tr, te in folds:
-                cf, bf = linear.fit(X[tr], y[tr], family, a, r, start=b)
-                maes.append(float(np.mean(np.abs(y[te] - (cf + X[te] @ bf)))))
+        for (order, family, a, ratio), (c, b), fits in zip(entries, full, fold_fits):
+            maes = [float(np.mean(np.abs(y[te] - (cf + X[te] @ bf)))) for (_, te), (cf, bf) in zip(folds, fits)]
             pred = c + X @ b
             err = y - pred
             nz = y != 0
             mape = float(np.mean(np.abs(err[nz] / y[nz])) * 100) if nz.any() else None
             rows.append(
                 {
-                    "series_id": key[0], "grid_order": order, "family": family, "alpha": a, "l1_ratio": r,
+                    "series_id": key[0], "grid_order": order, "family": family, "alpha": a, "l1_ratio": ratio,
                     "n_folds": len(folds), "cv_mae": float(np.mean(maes)) if maes else None,
                     "train_mae": float(np.mean(np.abs(err))), "train_rmse": float(np.sqrt(np.mean(err**2))),
                     "train_mape": mape, "train_r2": linear.r2_score(y, pred),
@@ -147,6 +173,16 @@ def _search_group(features, grid):
     return run
 
 
+def with_search_blocks(train: DataFrame, grid) -> DataFrame:
+    """One copy of each training row per grid block, so a series' blocks are fitted in separate tasks.
+
+    The copies are bounded by the fixed grid (a handful of blocks), never by
+    the data; grouping on (series, block) then spreads one series' search over
+    several tasks instead of serializing it in one.
+    """
+    return train.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(len(search_blocks(grid)) - 1))))
+
+
 SEARCH_SCHEMA = (
     "series_id bigint, grid_order int, family string, alpha double, l1_ratio double, n_folds int, cv_mae double, "
     "train_mae double, train_rmse double, train_mape double, train_r2 double, intercept double, coefficients array<double>"
@@ -164,7 +200,8 @@ def model_search(ms: DataFrame, inputs=INPUTS, train: DataFrame | None = None) -
     if train is None:
         train = scaled_training(ms, inputs, "robust")
     train = train.select("series_id", "year", "month_num", "actual_revenue", *inputs)
-    board = train.groupBy("series_id").applyInPandas(_search_group(list(inputs), search_grid()), SEARCH_SCHEMA)
+    grid = search_grid()
+    board = with_search_blocks(train, grid).groupBy("series_id", "_block").applyInPandas(_search_group(list(inputs), grid), SEARCH_SCHEMA)
     fam = Window.partitionBy("series_id", "family").orderBy(F.col("cv_mae").asc_nulls_last(), "grid_order")
     allw = Window.partitionBy("series_id").orderBy(F.col("cv_mae").asc_nulls_last(), "grid_order")
     board = board.withColumns({"family_rank": F.row_number().over(fam), "overall_rank": F.row_number().over(allw)})

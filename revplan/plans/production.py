@@ -29,7 +29,7 @@ from revplan.functions import linear
 from revplan.functions.columns import month_index, nz, prob_percent
 from revplan.operators import evaluate, explain, features, forecast, impute, ledger, models, quality, selection, series, vintages
 from revplan.operators.scaling import fill_with_medians, long_inputs, training_medians
-from revplan.session import ship_by_value
+from revplan.session import ensure_checkpoint_dir, ship_by_value
 from revplan.sources import landing, registry
 
 ship_by_value(sys.modules["revplan"])
@@ -284,7 +284,7 @@ def _masked_search_group(candidates, grid):
     def run(key, pdf):
         mask = list(pdf["_kept"].iloc[0])
         feats = [c for c, k in zip(candidates, mask) if k]
-        sub = pdf[["series_id", "year", "month_num", "actual_revenue", *feats]]
+        sub = pdf[["series_id", "year", "month_num", "actual_revenue", "_block", *feats]]
         out = models._search_group(feats, grid)(key, sub)
         out["features"] = [feats] * len(out)
         return out
@@ -319,6 +319,10 @@ def model_search_backtest(ms: DataFrame, test_year: int = 2025) -> DataFrame:
     feats = features.add_run_rate_features(base.repartition("series_id").withColumn("pos", F.row_number().over(Window.partitionBy("series_id").orderBy("year", "month_num"))))
     cand = [c for c in features.RUN_RATE_CANDIDATES]
     feats = impute.impute_by_policy(feats, cand)
+    # Screens, scaling, search and scoring all read these rows: cut the lineage once
+    # (reliable checkpoint in the shared folder) instead of recomputing it per branch.
+    ensure_checkpoint_dir(ms.sparkSession)
+    feats = feats.checkpoint()
     train = feats.filter((F.col("year") < test_year) & F.col("actual_revenue").isNotNull())
     leak = selection.leakage_screen(train, cand).filter(~F.col("dropped")).select("series_id", "feature")
     coll = selection.prune_collinear(train, cand).filter(~F.col("dropped")).select("series_id", "feature")
@@ -327,7 +331,8 @@ def model_search_backtest(ms: DataFrame, test_year: int = 2025) -> DataFrame:
     ztrain = ztrain.withColumn("_kept", F.array(*[F.array_contains("_ks", F.lit(c)) for c in cand]))
     ztrain = ztrain.select("series_id", "year", "month_num", "actual_revenue", "_kept", *cand)
     schema = models.SEARCH_SCHEMA + ", features array<string>"
-    board = ztrain.groupBy("series_id").applyInPandas(_masked_search_group(cand, models.search_grid()), schema)
+    grid = models.search_grid()
+    board = models.with_search_blocks(ztrain, grid).groupBy("series_id", "_block").applyInPandas(_masked_search_group(cand, grid), schema)
     w = Window.partitionBy("series_id").orderBy(F.col("cv_mae").asc_nulls_last(), "grid_order")
     best = board.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select("series_id", "family", "alpha", "l1_ratio", "intercept", "features", "coefficients")
     hz = horizon_rows(feats, test_year)
