@@ -237,6 +237,54 @@ def ledger_quantiles_approx(ledger: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
+def _missing(c: str, doubles) -> F.Column:
+    return F.col(c).isNull() | F.isnan(c) if c in doubles else F.col(c).isNull()
+
+
+def file_profile(ledger: DataFrame) -> DataFrame:
+    """Per-file counts behind every counting check, from one aggregation pass over the ledger.
+
+    One row per file: rows, missing values per column, rows with a value per
+    required column, unknown categories, padded text, infinities and NaN,
+    probability scale counts and negative amounts.  All are plain counts, so
+    map-side partial aggregation shrinks each task's output to one row per file
+    before the shuffle, however many rows a file holds.
+    """
+    doubles = {f.name for f in ledger.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    cat = F.col("revenue_category")
+    p = F.when(F.col("probability_per").isNotNull() & ~F.isnan("probability_per"), F.col("probability_per"))
+    padded = [F.col(c).isNotNull() & F.col(c).cast("string").rlike(r"(?U)^\s|\s\z") for c in LEDGER_TEXT_COLUMNS]
+    bad_number = [
+        (F.col(c) == F.lit(INF)) | (F.col(c) == F.lit(-INF)) | F.isnan(c) for c in NUMERIC_COLUMNS
+    ]
+    aggs = [
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count_if(_missing(c, doubles)).alias(f"_miss_{i}") for i, c in enumerate(ledger.columns)],
+        *[F.count_if(~_missing(c, doubles if c in NUMERIC_COLUMNS else set())).alias(f"_has_{i}") for i, c in enumerate(REQUIRED_COLUMNS)],
+        F.count_if(cat.isNull() | ~cat.isin(*CATEGORY_LABELS)).alias("n_unknown"),
+        sum((F.count_if(x) for x in padded), F.lit(0)).alias("n_padded"),
+        sum((F.count_if(x) for x in bad_number), F.lit(0)).alias("n_bad_number"),
+        F.count(p).alias("n_prob"),
+        F.count_if((p >= 0) & (p <= 1)).alias("n_fraction"),
+        F.count_if((p > 1) & (p <= 100)).alias("n_percent"),
+        F.count_if((p < 0) | (p > 100)).alias("n_out_of_range"),
+        sum((F.count_if(is_finite(c) & (F.col(c) < 0)) for c in MONTH_COLUMNS), F.lit(0)).alias("n_negative"),
+    ]
+    g = ledger.groupBy("source_file").agg(*aggs)
+    over = [(F.lit(100.0) * F.col(f"_miss_{i}") / F.col("n_rows") > 20.0).cast("int") for i in range(len(ledger.columns))]
+    dead = [(F.col(f"_has_{i}") == 0).cast("int") for i in range(len(REQUIRED_COLUMNS))]
+    scale = (
+        F.when(F.col("n_prob") == 0, F.lit(None).cast("string"))
+        .when(F.col("n_fraction") == F.col("n_prob"), F.lit("fraction"))
+        .when(F.col("n_percent") == F.col("n_prob"), F.lit("percent"))
+        .otherwise(F.lit("mixed"))
+    )
+    return g.select(
+        "source_file", "n_rows", sum(over, F.lit(0)).alias("n_null_flagged"), sum(dead, F.lit(0)).alias("n_dead"),
+        "n_unknown", "n_padded", "n_bad_number", "n_out_of_range", scale.alias("prob_scale"), "n_negative",
+    )
+
+
 def check_results(ledger: DataFrame, lo: int = 1000, hi: int = 100000) -> DataFrame:
     """Every check as (source_file, check, column_name, value, status) rows.
 
@@ -244,49 +292,68 @@ def check_results(ledger: DataFrame, lo: int = 1000, hi: int = 100000) -> DataFr
     row count out of bounds fails; any column more than 20% missing warns; dead
     required columns fail; duplicates above 10% fail and above 0 warn; unknown
     categories, padded text, infinities and probability out of range warn.
-    """
 
-    def rows(df, check, column, value, status):
-        return df.select(
-            "source_file",
-            F.lit(check).alias("check"),
-            column.cast("string").alias("column_name"),
-            value.cast("double").alias("value"),
-            status.alias("status"),
-        )
+    The counting checks come from one pass (``file_profile``); duplicates and
+    outliers need their own aggregations.  The three per-file results are
+    joined on the file and unpivoted, so the ledger is scanned three times in
+    all, not once per check.
+    """
+    present = sum(1 for c in REQUIRED_COLUMNS if c in ledger.columns)
+    dup = ledger.dropDuplicates().groupBy("source_file").agg(F.count(F.lit(1)).alias("n_distinct"))
+    out = dq_outliers(ledger).groupBy("source_file").agg(F.sum("n_outliers").alias("n_outliers"))
+    prof = file_profile(ledger).join(dup, "source_file").join(out, "source_file", "left")
 
     def pwf(fail, warn=F.lit(False)):
         return F.when(fail, F.lit("fail")).when(warn, F.lit("warn")).otherwise(F.lit("pass"))
 
-    rc = dq_row_count(ledger, lo, hi)
-    nul = dq_nulls(ledger).groupBy("source_file").agg(F.count_if("flagged").alias("n"))
-    dup = dq_duplicates(ledger)
-    files = rc.select("source_file")
-    dead = files.join(dq_dead_columns(ledger).groupBy("source_file").agg(F.count(F.lit(1)).alias("n")), "source_file", "left")
-    unk = files.join(dq_unknown_categories(ledger).groupBy("source_file").agg(F.sum("n_rows").alias("n")), "source_file", "left")
-    ws = dq_whitespace(ledger).groupBy("source_file").agg(F.sum("n_padded").alias("n"))
-    inf = dq_infinities(ledger).groupBy("source_file").agg(F.sum(F.col("n_pos_inf") + F.col("n_neg_inf") + F.col("n_nan")).alias("n"))
-    pr = dq_probability_range(ledger)
-    neg = dq_negatives(ledger).groupBy("source_file").agg(F.sum("n_negative").alias("n"))
-    out = dq_outliers(ledger).groupBy("source_file").agg(F.sum("n_outliers").alias("n"))
-    n = F.coalesce(F.col("n"), F.lit(0))
-    parts = [
-        rows(rc, "row_count", F.lit(None), F.col("n_rows"), pwf(~F.col("in_range"))),
-        rows(rc, "required_columns", F.lit(None), F.col("required_present"), pwf(F.col("required_present") < len(REQUIRED_COLUMNS))),
-        rows(nul, "nulls", F.lit(None), F.col("n"), pwf(F.lit(False), F.col("n") > 0)),
-        rows(dup, "duplicates", F.lit(None), F.col("duplicate_pct"), pwf(F.col("duplicate_pct") > 10, F.col("duplicate_rows") > 0)),
-        rows(dead, "dead_columns", F.lit(None), n, pwf(n > 0)),
-        rows(unk, "unknown_categories", F.lit(None), n, pwf(F.lit(False), n > 0)),
-        rows(ws, "whitespace", F.lit(None), F.col("n"), pwf(F.lit(False), F.col("n") > 0)),
-        rows(inf, "infinities", F.lit(None), F.col("n"), pwf(F.lit(False), F.col("n") > 0)),
-        rows(pr, "probability_range", F.col("scale"), F.col("n_out_of_range"), pwf(F.lit(False), (F.col("n_out_of_range") > 0) | (F.col("scale") == "mixed"))),
-        rows(neg, "negatives", F.lit(None), F.col("n"), pwf(F.lit(False), F.lit(False))),
-        rows(out, "outliers", F.lit(None), F.col("n"), pwf(F.lit(False), F.col("n") > 0)),
-    ]
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    return res
+    def check(name, value, status, column=F.lit(None)):
+        return F.struct(
+            F.lit(name).alias("check"), column.cast("string").alias("column_name"), value.cast("double").alias("value"), status.alias("status")
+        )
+
+    dup_rows = F.col("n_rows") - F.col("n_distinct")
+    dup_pct = F.lit(100.0) * dup_rows / F.col("n_rows")
+    n = F.col
+    checks = F.array(
+        check("row_count", n("n_rows"), pwf(~n("n_rows").between(lo, hi))),
+        check("required_columns", F.lit(present), pwf(F.lit(present < len(REQUIRED_COLUMNS)))),
+        check("nulls", n("n_null_flagged"), pwf(F.lit(False), n("n_null_flagged") > 0)),
+        check("duplicates", dup_pct, pwf(dup_pct > 10, dup_rows > 0)),
+        check("dead_columns", n("n_dead"), pwf(n("n_dead") > 0)),
+        check("unknown_categories", n("n_unknown"), pwf(F.lit(False), n("n_unknown") > 0)),
+        check("whitespace", n("n_padded"), pwf(F.lit(False), n("n_padded") > 0)),
+        check("infinities", n("n_bad_number"), pwf(F.lit(False), n("n_bad_number") > 0)),
+        check(
+            "probability_range", n("n_out_of_range"),
+            pwf(F.lit(False), (n("n_out_of_range") > 0) | (n("prob_scale") == "mixed")), n("prob_scale"),
+        ),
+        check("negatives", n("n_negative"), pwf(F.lit(False), F.lit(False))),
+        check("outliers", n("n_outliers"), pwf(F.lit(False), n("n_outliers") > 0)),
+    )
+    return prof.select("source_file", F.inline(checks))
+
+
+def with_health_score(checks: DataFrame, gate: float = 50.0, root: str = "monthly_data/") -> DataFrame:
+    """Check rows with their file's vintage, health score, check counts and gate decision beside each row.
+
+    Window aggregates over the file's check rows, so the checks are computed
+    once and not joined back to a second copy of themselves.
+    """
+    from revplan.operators.ledger import with_vintage
+
+    f = Window.partitionBy("source_file")
+    status = F.col("status")
+    pts = F.when(status == "pass", 1.0).when(status == "warn", 0.5).otherwise(0.0)
+    score = F.lit(100.0) * F.avg(pts).over(f)
+    out = with_vintage(checks, root).withColumns(
+        {
+            "health_score": score,
+            "n_checks": F.count(F.lit(1)).over(f),
+            "n_fail": F.count_if(status == "fail").over(f),
+            "n_warn": F.count_if(status == "warn").over(f),
+        }
+    )
+    return out.withColumn("may_run", F.col("health_score") >= gate)
 
 
 def dq_health_score(ledger: DataFrame, lo: int = 1000, hi: int = 100000, gate: float = 50.0, root: str = "monthly_data/") -> DataFrame:
@@ -301,8 +368,7 @@ def dq_health_score(ledger: DataFrame, lo: int = 1000, hi: int = 100000, gate: f
         F.count_if(F.col("status") == "warn").alias("n_warn"),
         F.count(F.lit(1)).alias("n_checks"),
     )
-    vint = with_vintage(ledger.select("source_file").distinct(), root)
-    g = g.join(vint, "source_file", "left")
+    g = with_vintage(g, root)
     return g.select("source_file", "vintage_year", "vintage_month", "health_score", "n_checks", "n_fail", "n_warn", (F.col("health_score") >= gate).alias("may_run"))
 
 

@@ -42,9 +42,7 @@ Z95 = 1.959964
 
 def vintage_quality_report(ledger_df: DataFrame, lo: int = 1000, hi: int = 100000, gate: float = 50.0) -> DataFrame:
     """Every check result of every file beside the file's health score and gate decision."""
-    checks = quality.check_results(ledger_df, lo, hi)
-    scores = quality.dq_health_score(ledger_df, lo, hi, gate)
-    return checks.join(scores, "source_file", "left")
+    return quality.with_health_score(quality.check_results(ledger_df, lo, hi), gate)
 
 
 # --- vintage feature row -------------------------------------------------------------------------
