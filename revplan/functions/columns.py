@@ -89,10 +89,8 @@ def sign(c) -> Column:
 def canonical_category(c="revenue_category") -> Column:
     """Trimmed category; a known label matched ignoring case takes its canonical spelling."""
     t = F.trim(col(c))
-    out = t
-    for label in CATEGORY_LABELS:
-        out = F.when(F.lower(t) == F.lit(label.lower()), F.lit(label)).otherwise(out)
-    return F.when(t.isNull(), F.lit(None).cast("string")).otherwise(out)
+    canonical = F.create_map(*[x for label in CATEGORY_LABELS for x in (F.lit(label.lower()), F.lit(label))])
+    return F.coalesce(F.try_element_at(canonical, F.lower(t)), t)
 
 
 def prob_percent(c) -> Column:
