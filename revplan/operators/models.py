@@ -67,7 +67,7 @@ def _matrix(pdf: pd.DataFrame, features):
 
 
 def _ridge_cv_group(features, alphas, k, min_rows):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         X, y = _matrix(pdf, features)
         n = len(y)
         if n < min_rows:
