@@ -3,6 +3,7 @@
 Smoothing is compared with pandas' exponentially weighted means, the batched
 solver with one-at-a-time fits, the lasso with its optimality conditions, and
 the per-file quality counts with a plain pandas count over the odd-rows ledger.
+The local surrogate must give the same result however its input is partitioned.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ import pytest
 
 from revplan.functions import linear
 from revplan.functions.columns import CATEGORY_LABELS
-from revplan.operators import quality, smoothing
+from revplan.operators import explain, quality, smoothing
+from revplan.sources import registry
 from revplan.sources.tables import MONTHLY_SERIES, MONTH_COLUMNS, read_table
 
 SPAN = 6
@@ -122,3 +124,13 @@ def test_quality_counts_match_brute_force(spark, odd_dir):
         assert row["negatives"] == negatives
         assert row["unknown_categories"] == unknown
         assert row["duplicates"] == pytest.approx(dup_pct)
+
+
+def test_local_surrogate_is_reproducible_across_partitionings(spark, small_dir):
+    ms = read_table(spark, small_dir, "monthly_series")
+    bundles = registry.scoring_bundles(read_table(spark, small_dir, "model_registry"))
+    key = ["model_name", "month_num", "feature"]
+    a = explain.local_surrogate(ms, bundles, samples=500).toPandas().sort_values(key).reset_index(drop=True)
+    b = explain.local_surrogate(ms.repartition(7), bundles.repartition(3), samples=500).toPandas().sort_values(key).reset_index(drop=True)
+    assert len(a) > 0
+    pd.testing.assert_frame_equal(a, b)
