@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -26,28 +28,42 @@ LENGTH = 2048
 END_OF_DOCUMENT = 0
 VOCABULARY = "word_bpe_49k.json"
 #: Stretches without white space; the tokenizer never joins text across white space.
-CHUNK = re.compile("[^\t-\r \x85\xa0  -     　]+")
+CHUNK = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+#: Words and what stands between them; these are never joined either, but for contractions such as 's.
+WORD = re.compile("[^\\W\\d_]+|(?:[^\\w\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|[\\d_])+")
 #: Encoded chunks that a worker remembers at most.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
+
+
+class _Remembered(dict):
+    """Token ids by chunk; what is missing is encoded."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[chunk] = ids
+        return ids
 
 
 def encoder(vocabulary: bytes):
-    """A function from text to its token ids, as little-endian unsigned 32-bit bytes."""
+    """A function from text to its token ids, as little-endian unsigned 32-bit bytes.
+
+    The tokenizer ignores case, so that a text is put in lower case first, unless
+    that could hide a special token or change a letter by its place in the word.
+    """
     from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(vocabulary.decode("utf-8"))
-    known: dict[str, bytes] = {}
+    known = _Remembered(Tokenizer.from_str(vocabulary.decode("utf-8")))
 
     def encode(text: str) -> bytes:
-        chunks = CHUNK.findall(text)
-        new = [c for c in set(chunks) if c not in known]
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(chunks))
-            for c, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[c] = np.array(e.ids, "<u4").tobytes()
+        if "<|" in text or "\u03a3" in text or not unicodedata.is_normalized("NFC", text):
+            chunks = CHUNK.findall(text)
+        else:
+            chunks = (CHUNK if "'" in text else WORD).findall(text.lower())
         return b"".join(map(known.__getitem__, chunks))
 
     return encode
