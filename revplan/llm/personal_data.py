@@ -175,7 +175,7 @@ def redact(docs: DataFrame, text: str = "text", **options) -> DataFrame:
 
     def replace(column):
         made = []
-        for t, spans in zip(column("text"), column("spans")):
+        for t, spans in zip(pc.struct_field(column("row"), text), column("spans")):
             t, at, parts = t.as_py(), 0, []
             for s in spans.as_py():
                 if s["start"] >= at:
@@ -184,8 +184,7 @@ def redact(docs: DataFrame, text: str = "text", **options) -> DataFrame:
             made.append(t if t is None else "".join(parts) + t[at:])
         return (made,)
 
-    found = find_personal_data(docs, text=text, **options)
-    clean = extended(found.select("row", F.col(f"row.{text}").alias("text"), "spans"), replace, "clean string")
+    clean = extended(find_personal_data(docs, text=text, **options), replace, "clean string")
     return clean.select(*[F.col("clean").alias(c) if c == text else F.col(f"row.row.`{c}`").alias(c) for c in docs.columns])
 
 

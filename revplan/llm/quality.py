@@ -115,15 +115,15 @@ def log_ratios(
 
     def score(column):
         ratios = []
-        for first, stop, data, offsets in slices(pc.cast(column(text), pa.string())):
+        for first, stop, data, offsets in slices(pc.struct_field(column("row"), text)):
             row, bucket = features(data, offsets)
             ratios.append(np.bincount(row, weights=shared.value[bucket], minlength=stop - first))
-        label = known(column("_key"))
+        label = known(column("key"))
         return np.concatenate(ratios or [np.zeros(0)]), pa.array(label, pa.int32(), mask=label < 0)
 
     def apply(table: DataFrame) -> DataFrame:
-        keyed = table.select(F.struct("*").alias("row"), F.col(text).alias(text), F.xxhash64(doc_id).alias("_key"))
-        return extended(keyed, score, "log_ratio double, label int").select("row.row", f"row.{text}", "log_ratio", "label")
+        keyed = table.select(F.struct("*").alias("row"), F.xxhash64(doc_id).alias("key"))
+        return extended(keyed, score, "log_ratio double, label int").select("row.row", "log_ratio", "label")
 
     return apply
 
@@ -172,7 +172,7 @@ def resample(
     """
     apply = log_ratios(docs, labels, text, doc_id, **options)
     scored = apply(docs)
-    seen = written(scored.select("log_ratio", "label", F.xxhash64(text).alias("seed")), "ratios")
+    seen = written(apply(docs.select(doc_id, text)).select("log_ratio", "label", F.xxhash64(F.col("row").getField(text)).alias("seed")), "ratios")
     known = seen.where("label is not null").select("log_ratio", "label").toPandas()
     cut = _threshold(known.log_ratio.to_numpy(), known.label.to_numpy() == 1, lost)
     uniform = lambda seed: (F.pmod(seed, F.lit(1 << 52)) + 0.5) / float(1 << 52)
@@ -181,7 +181,7 @@ def resample(
         return scored.select("row", "log_ratio", F.lit(0.0).alias("key"), F.lit(True).alias("accepted"))
     k = seen.where(F.col("log_ratio") >= cut).count()
     least = _kth_largest(seen.select(key(F.col("seed")).alias("key")), k) if k else float("inf")
-    return scored.select("row", "log_ratio", key(F.xxhash64(text)).alias("key")).withColumn("accepted", F.col("key") >= least)
+    return scored.select("row", "log_ratio", key(F.xxhash64(F.col("row").getField(text))).alias("key")).withColumn("accepted", F.col("key") >= least)
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:

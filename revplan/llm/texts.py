@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from revplan.session import shared_dir
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
