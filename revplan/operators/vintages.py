@@ -28,16 +28,22 @@ def file_rows(ledger: DataFrame, root: str = "monthly_data/") -> DataFrame:
     return df.withColumns({c: finite(c) for c in MONTH_COLUMNS})
 
 
+def with_file_times(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``rows`` with the landing time of their file: the latest that any of its ledger rows carries."""
+    return rows.join(ledger.groupBy("source_file").agg(F.max("file_modified_at").alias("file_modified_at")), "source_file")
+
+
 def client_file_totals(ledger: DataFrame, root: str = "monthly_data/") -> DataFrame:
     """Per file, client and vintage: signed, unsigned and pipeline sums of months vintage_month..12."""
     df = file_rows(ledger, root)
     cat = F.col("category")
     rest = _rest_of_year()
-    return df.groupBy("client_code", *VINTAGE, "source_file", "file_modified_at").agg(
+    totals = df.groupBy("client_code", *VINTAGE, "source_file").agg(
         F.coalesce(F.sum(F.when(cat == SIGNED, rest)), F.lit(0.0)).alias("signed"),
         F.coalesce(F.sum(F.when(cat == UNSIGNED, rest)), F.lit(0.0)).alias("unsigned"),
         F.coalesce(F.sum(F.when(cat == PIPELINE, rest)), F.lit(0.0)).alias("pipeline"),
     )
+    return with_file_times(totals, ledger)
 
 
 def latest_per_key(rows: DataFrame, keys) -> DataFrame:
@@ -59,13 +65,14 @@ def vintage_feature_rows(ledger: DataFrame, root: str = "monthly_data/") -> Data
     cat = F.col("category")
     rest = _rest_of_year()
     prob = F.when((cat == PIPELINE) & is_finite("probability_per"), prob_percent("probability_per"))
-    return df.groupBy(*VINTAGE, "source_file", "file_modified_at").agg(
+    totals = df.groupBy(*VINTAGE, "source_file").agg(
         F.coalesce(F.sum(F.when(cat == SIGNED, rest)), F.lit(0.0)).alias("signed"),
         F.coalesce(F.sum(F.when(cat == UNSIGNED, rest)), F.lit(0.0)).alias("unsigned"),
         F.coalesce(F.sum(F.when(cat == PIPELINE, rest)), F.lit(0.0)).alias("pipeline"),
         F.coalesce(F.sum(_year_to_date()), F.lit(0.0)).alias("actuals_ytd"),
         F.avg(prob).alias("prob_pct"),
     )
+    return with_file_times(totals, ledger)
 
 
 def upsert_features(ledger: DataFrame, root: str = "monthly_data/") -> DataFrame:
@@ -79,10 +86,10 @@ def analyst_forecast_rows(ledger: DataFrame, root: str = "monthly_data/") -> Dat
     """Per file and business unit: the analysts' whole-year amount (all twelve months, revenue categories)."""
     df = file_rows(ledger, root).filter(F.col("category").isin(*REVENUE_CATEGORIES) & F.col("business_unit").isNotNull())
     total = sum(nz(c) for c in MONTH_COLUMNS)
-    return df.groupBy(
-        F.col("vintage_year").alias("year"), F.col("vintage_month").alias("month"), F.col("business_unit").alias("identifier"),
-        "source_file", "file_modified_at",
+    totals = df.groupBy(
+        F.col("vintage_year").alias("year"), F.col("vintage_month").alias("month"), F.col("business_unit").alias("identifier"), "source_file"
     ).agg(F.sum(total).alias("analyst_forecast"))
+    return with_file_times(totals, ledger)
 
 
 def upsert_forecasts(ledger: DataFrame, root: str = "monthly_data/") -> DataFrame:

@@ -20,7 +20,8 @@ from revplan.operators import actuals as _actuals
 from revplan.operators import vintages as _vintages
 from revplan.operators import explain as _explain
 from revplan.plans import production as _production
-from revplan.sources import landing, registry
+from revplan.session import shared_dir
+from revplan.sources import landing, registry, snapshots
 from revplan.sources.tables import read_table
 
 
@@ -425,11 +426,17 @@ def ingest_vintages(spark, data_dir):
 
 
 def upsert_features(spark, data_dir):
-    return _vintages.upsert_features(_t(spark, data_dir, "deal_ledger"))
+    """Apply all files to a stored feature table, publish its next snapshot and return it."""
+    table = shared_dir(spark, "vintage-features")
+    snapshots.upsert(spark, table, _vintages.upsert_features(_t(spark, data_dir, "deal_ledger")), ["vintage_year", "vintage_month"])
+    return snapshots.read_current(spark, table)
 
 
 def upsert_forecasts(spark, data_dir):
-    return _vintages.upsert_forecasts(_t(spark, data_dir, "deal_ledger"))
+    """Apply all files to a stored table of analyst forecasts, publish its next snapshot and return it."""
+    table = shared_dir(spark, "published-forecasts")
+    snapshots.upsert(spark, table, _vintages.upsert_forecasts(_t(spark, data_dir, "deal_ledger")), ["year", "month", "identifier"])
+    return snapshots.read_current(spark, table)
 
 
 # --- explanations ----------------------------------------------------------------------------------

@@ -30,11 +30,14 @@ def shared_dir(spark: SparkSession, name: str) -> str:
 
     Jobs that cut lineage or stage intermediate tables write here, so every
     executor can read what another wrote.  The directory comes from the
-    session's ``spark.checkpoint.dir``; when that is unset a folder is chosen
-    beside the warehouse and recorded back into the session.
+    session's ``spark.checkpoint.dir``; when that is unset a local session uses
+    a folder beside the warehouse and records it, and any other session fails,
+    because executors don't share local folders.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = os.path.join(os.path.abspath(spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").replace("file:", "")), "_checkpoints")
         spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -19,6 +19,7 @@ land under a new name; the file source skips names it has seen.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,9 @@ def ledger_stream(spark: SparkSession, landing_root: str, pattern: str = "*.csv"
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     df = reader.csv(landing_root)
-    root = os.path.abspath(landing_root).rstrip("/") + "/"
-    rel = F.regexp_replace(F.regexp_replace(F.col("_metadata.file_path"), "^file:", ""), "^" + _quote(root), "")
+    local = re.sub("^file:/*(?=/)", "", landing_root)
+    root = (local if "://" in local else os.path.abspath(local)).rstrip("/") + "/"
+    rel = F.regexp_replace(F.regexp_replace(F.col("_metadata.file_path"), "^file:/*(?=/)", ""), "^" + _quote(root), "")
     df = df.select(
         rel.alias("source_file"),
         F.col("_metadata.file_modification_time").cast(T.TimestampNTZType()).alias("file_modified_at"),
