@@ -23,7 +23,7 @@ def closed_actuals_monthly(postings: DataFrame, as_of: datetime | None = None, l
     late = F.col("posted_at") > F.date_add(month_end, late_days).cast("timestamp_ntz")
     return df.groupBy(*KEYS).agg(
         F.sum("amount").alias("actual"),
-        F.count_distinct("posting_id").alias("n_postings"),
+        F.count("posting_id").alias("n_postings"),
         F.count_if(late).alias("late_postings"),
         F.max("posted_at").alias("last_posted_at"),
     )

@@ -111,7 +111,7 @@ def project_features(ms: DataFrame, year: int = 2026, month: int = 6, features=I
     a = alpha
     fold = f"""
     aggregate(
-      sequence({month + 1}, 12),
+      filter(sequence(1, 12), m -> m > {month}),
       named_struct('h', h, 'out', CAST(array() AS ARRAY<STRUCT<target_month: INT, value: DOUBLE>>)),
       (acc, t) -> named_struct(
         'h', concat(acc.h, array(proj(acc.h, t))),

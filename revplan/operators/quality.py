@@ -196,7 +196,8 @@ def dq_outliers(ledger: DataFrame, k: float = 3.0) -> DataFrame:
 
 def _shortest_text(c: str, dtype) -> F.Column:
     """A value as text; doubles in their shortest round-trip decimal form."""
-    return F.col(c).cast("string")
+    # Adding 0.0 makes -0.0 and 0.0, which are equal, print alike.
+    return (F.col(c) + F.lit(0.0) if isinstance(dtype, (T.DoubleType, T.FloatType)) else F.col(c)).cast("string")
 
 
 def dq_constant_columns(ledger: DataFrame) -> DataFrame:
@@ -285,15 +286,15 @@ def file_profile(ledger: DataFrame) -> DataFrame:
     )
 
 
-def check_results(ledger: DataFrame, lo: int = 1000, hi: int = 100000) -> DataFrame:
+def check_results(ledger: DataFrame) -> DataFrame:
     """Every check as (source_file, check, column_name, value, status) rows.
 
     Status is pass, warn or fail.  The thresholds are this engine's own choice:
-    row count out of bounds fails; any column more than 20% missing warns; dead
+    any column more than 20% missing warns; dead
     required columns fail; duplicates above 10% fail and above 0 warn; unknown
     categories, padded text, infinities and probability out of range warn.
 
-    The counting checks come from one pass (``file_profile``); duplicates and
+    The number of rows isn't scored, since good files grow.  The counting checks come from one pass (``file_profile``); duplicates and
     outliers need their own aggregations.  The three per-file results are
     joined on the file and unpivoted, so the ledger is scanned three times in
     all, not once per check.
@@ -315,7 +316,6 @@ def check_results(ledger: DataFrame, lo: int = 1000, hi: int = 100000) -> DataFr
     dup_pct = F.lit(100.0) * dup_rows / F.col("n_rows")
     n = F.col
     checks = F.array(
-        check("row_count", n("n_rows"), pwf(~n("n_rows").between(lo, hi))),
         check("required_columns", F.lit(present), pwf(F.lit(present < len(REQUIRED_COLUMNS)))),
         check("nulls", n("n_null_flagged"), pwf(F.lit(False), n("n_null_flagged") > 0)),
         check("duplicates", dup_pct, pwf(dup_pct > 10, dup_rows > 0)),
@@ -356,11 +356,11 @@ def with_health_score(checks: DataFrame, gate: float = 50.0, root: str = "monthl
     return out.withColumn("may_run", F.col("health_score") >= gate)
 
 
-def dq_health_score(ledger: DataFrame, lo: int = 1000, hi: int = 100000, gate: float = 50.0, root: str = "monthly_data/") -> DataFrame:
+def dq_health_score(ledger: DataFrame, gate: float = 50.0, root: str = "monthly_data/") -> DataFrame:
     """One 0-100 score per file: 100 · mean(pass 1, warn 0.5, fail 0) over the checks; ``may_run`` gates at ``gate``."""
     from revplan.operators.ledger import with_vintage
 
-    res = check_results(ledger, lo, hi)
+    res = check_results(ledger)
     pts = F.when(F.col("status") == "pass", 1.0).when(F.col("status") == "warn", 0.5).otherwise(0.0)
     g = res.groupBy("source_file").agg(
         (F.lit(100.0) * F.avg(pts)).alias("health_score"),

@@ -166,8 +166,10 @@ def train_test_split(ms: DataFrame, test_year: int | None = None) -> DataFrame:
     return df.select(*KEY, split.alias("split"))
 
 
-def training_rows(ms: DataFrame) -> DataFrame:
-    """Deduplicated rows before the series' last year that carry a target."""
+def training_rows(ms: DataFrame, before: int | None = None) -> DataFrame:
+    """Deduplicated rows that carry a target, before the given year or else before the series' last year."""
+    if before is not None:
+        return series_rows(ms).filter((F.col("year") < before) & F.col("actual_revenue").isNotNull())
     df = with_series_max_year(series_rows(ms))
     return df.filter((F.col("year") < F.col("series_max_year")) & F.col("actual_revenue").isNotNull()).drop("series_max_year")
 

@@ -40,9 +40,9 @@ Z95 = 1.959964
 # --- quality ---------------------------------------------------------------------------------------
 
 
-def vintage_quality_report(ledger_df: DataFrame, lo: int = 1000, hi: int = 100000, gate: float = 50.0) -> DataFrame:
+def vintage_quality_report(ledger_df: DataFrame, gate: float = 50.0) -> DataFrame:
     """Every check result of every file beside the file's health score and gate decision."""
-    return quality.with_health_score(quality.check_results(ledger_df, lo, hi), gate)
+    return quality.with_health_score(quality.check_results(ledger_df), gate)
 
 
 # --- vintage feature row -------------------------------------------------------------------------
@@ -376,11 +376,10 @@ def projected_feature_forecast(ms: DataFrame, year: int = 2026, month: int = 6,
     from revplan.operators.scaling import scaled_training, scale_standard
 
     base = series.series_rows(ms)
-    hist = ms.filter(F.col("year") < year)
-    train = scaled_training(hist, series.INPUTS, "standard")
+    train = scaled_training(ms, series.INPUTS, "standard", before=year)
     fits = models.fit_on_scaled(train, series.INPUTS, "elastic_net", alpha, l1_ratio)
-    med = training_medians(series.training_rows(hist), series.INPUTS)
-    sc = scale_standard(hist).join(med, ["series_id", "feature"], "left")
+    med = training_medians(series.training_rows(ms, year), series.INPUTS)
+    sc = scale_standard(ms, before=year).join(med, ["series_id", "feature"], "left")
     proj = forecast.project_features(ms, year, month).select("series_id", F.col("target_month").alias("month_num"), "feature", "value")
     sit = base.filter((F.col("year") == year) & (F.col("month_num") == month))
     sit_long = long_inputs(sit, series.INPUTS, ["series_id", "month_num"])
@@ -440,11 +439,11 @@ def forecast_output(ledger_df: DataFrame, ms: DataFrame, reg: DataFrame, root: s
 # --- explanation report ---------------------------------------------------------------------------------
 
 
-def explanation_report(reg: DataFrame, ms: DataFrame, samples: int = 5000, max_instances: int = 50) -> DataFrame:
+def explanation_report(reg: DataFrame, ms: DataFrame, samples: int = 5000) -> DataFrame:
     """One record per series model: metrics, top importances, attributions, local explanations and data profile."""
     bundles = registry.scoring_bundles(reg)
     contrib = explain.attribution_linear(ms, bundles)
-    local = explain.local_surrogate(ms, bundles, samples=samples, max_instances=max_instances)
+    local = explain.local_surrogate(ms, bundles, samples=samples)
     return explain.forecast_briefing(reg, bundles, ms, series.target_profile(ms), contrib, local)
 
 
