@@ -289,12 +289,12 @@ def file_profile(ledger: DataFrame) -> DataFrame:
 def check_results(ledger: DataFrame) -> DataFrame:
     """Every check as (source_file, check, column_name, value, status) rows.
 
-    Status is pass, warn or fail.  The thresholds are this engine's own choice:
+    Status is pass, warn or fail, or info for what isn't scored.  The thresholds are this engine's own choice:
     any column more than 20% missing warns; dead
     required columns fail; duplicates above 10% fail and above 0 warn; unknown
     categories, padded text, infinities and probability out of range warn.
 
-    The number of rows isn't scored, since good files grow.  The counting checks come from one pass (``file_profile``); duplicates and
+    The number of rows is reported but not scored, since good files grow.  The counting checks come from one pass (``file_profile``); duplicates and
     outliers need their own aggregations.  The three per-file results are
     joined on the file and unpivoted, so the ledger is scanned three times in
     all, not once per check.
@@ -316,6 +316,7 @@ def check_results(ledger: DataFrame) -> DataFrame:
     dup_pct = F.lit(100.0) * dup_rows / F.col("n_rows")
     n = F.col
     checks = F.array(
+        check("row_count", n("n_rows"), F.lit("info")),
         check("required_columns", F.lit(present), pwf(F.lit(present < len(REQUIRED_COLUMNS)))),
         check("nulls", n("n_null_flagged"), pwf(F.lit(False), n("n_null_flagged") > 0)),
         check("duplicates", dup_pct, pwf(dup_pct > 10, dup_rows > 0)),
@@ -343,7 +344,7 @@ def with_health_score(checks: DataFrame, gate: float = 50.0, root: str = "monthl
 
     f = Window.partitionBy("source_file")
     status = F.col("status")
-    pts = F.when(status == "pass", 1.0).when(status == "warn", 0.5).otherwise(0.0)
+    pts = F.when(status == "pass", 1.0).when(status == "warn", 0.5).when(status == "fail", 0.0)
     score = F.lit(100.0) * F.avg(pts).over(f)
     out = with_vintage(checks, root).withColumns(
         {
@@ -361,7 +362,7 @@ def dq_health_score(ledger: DataFrame, gate: float = 50.0, root: str = "monthly_
     from revplan.operators.ledger import with_vintage
 
     res = check_results(ledger)
-    pts = F.when(F.col("status") == "pass", 1.0).when(F.col("status") == "warn", 0.5).otherwise(0.0)
+    pts = F.when(F.col("status") == "pass", 1.0).when(F.col("status") == "warn", 0.5).when(F.col("status") == "fail", 0.0)
     g = res.groupBy("source_file").agg(
         (F.lit(100.0) * F.avg(pts)).alias("health_score"),
         F.count_if(F.col("status") == "fail").alias("n_fail"),
