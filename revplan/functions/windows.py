@@ -8,10 +8,11 @@ per-row history is short.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revplan.functions.columns import col
+from revplan.session import ensure_checkpoint_dir
 
 UNBOUNDED = Window.unboundedPreceding
 
@@ -100,3 +101,20 @@ def last_non_null(x, w) -> Column:
 
 def last_non_null_before(x, w) -> Column:
     return F.last(col(x), ignorenulls=True).over(w.rowsBetween(UNBOUNDED, -1))
+
+
+def with_rank(df: DataFrame, name: str, *order) -> DataFrame:
+    """Number all rows from 1 in the given order, without bringing them into one task.
+
+    Rows are sorted in ranges and written to the shared folder with their place
+    in their range; only the ranges' sizes are added up in one task.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    # The upper bits of the id hold the range, the lower 33 the place in it.
+    placed = placed.withColumns({"_range": F.shiftright("_place", 33), "_place": F.col("_place").bitwiseAND((1 << 33) - 1)})
+    sizes = placed.groupBy("_range").count()
+    before = F.sum("count").over(Window.orderBy("_range").rowsBetween(UNBOUNDED, -1))
+    starts = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_start"))
+    ranked = placed.join(F.broadcast(starts), "_range")
+    return ranked.withColumn(name, F.col("_start") + F.col("_place") + 1).drop("_range", "_place", "_start")

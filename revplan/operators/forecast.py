@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revplan.functions.columns import EPS, business_cycle_score, nz, time_decay
-from revplan.operators.series import INPUTS, series_rows, stand_in_forecast
+from revplan.functions.columns import EPS, business_cycle_score, clip, month_name, nz, ratio_eps, time_decay
+from revplan.operators.features import CORE_FEATURES, add_core_features
+from revplan.operators.series import INPUTS, series_rows, stand_in_forecast, with_position
 
 S, U, P = "committed_sign_revenue", "committed_unsig_revenue", "wtd_pipeline_revenue"
 
@@ -284,3 +285,113 @@ def year_end_from_path(forecast: DataFrame, ms: DataFrame, keys=("model_name", "
         F.coalesce(F.sum(F.when(F.col("month_num") < F.col("sitting_month"), F.col("actual_revenue"))), F.lit(0.0)).alias("ytd_actual")
     )
     return j.withColumn("year_end", F.col("ytd_actual") + F.col("predicted_rest"))
+
+
+def forecast_long(ms: DataFrame, year: int = 2025, month: int = 3) -> DataFrame:
+    """Actual and run-rate forecast of each month from the sitting month on, as separate rows for a chart."""
+    df = _twelve_months(ms, year, month).filter(F.col("month_num") >= month)
+    kinds = F.array(
+        F.struct(F.lit("actual_revenue").alias("revenue_type"), F.col("actual_revenue").alias("revenue")),
+        F.struct(F.lit("predicted_revenue").alias("revenue_type"), F.col("rate").alias("revenue")),
+    )
+    return df.select("series_id", "month_num", month_name("month_num").alias("month"), F.inline(kinds))
+
+
+def customer_year_end_forecast(ms: DataFrame, year: int = 2025, month: int = 7, min_rows: int = 8, alpha: float = 10.0) -> DataFrame:
+    """Year-end revenue of every customer: actuals before the sitting month plus a forecast of the rest.
+
+    A customer with ``min_rows`` earlier actuals has its own ridge model of
+    monthly revenue on the run rate (penalty ``alpha`` on the standardized
+    rate).  A shorter history takes the run rate itself, and a customer without
+    a row in the sitting month is inactive and adds nothing.
+    """
+    df = series_rows(ms).withColumn("rate", stand_in_forecast())
+    y, x = F.col("actual_revenue"), F.col("rate")
+    before = (F.col("year") < year) | ((F.col("year") == year) & (F.col("month_num") < month))
+    sitting = (F.col("year") == year) & (F.col("month_num") == month)
+    train = before & y.isNotNull()
+    g = df.groupBy("series_id").agg(
+        F.coalesce(F.sum(F.when(train & (F.col("year") == year), y)), F.lit(0.0)).alias("ytd_actual"),
+        F.count_if(train).alias("n_train"),
+        F.max(F.when(sitting, x)).alias("sitting_rate"),
+        F.avg(F.when(train, y)).alias("mean_y"),
+        F.avg(F.when(train, x)).alias("mean_x"),
+        F.covar_pop(F.when(train, y), F.when(train, x)).alias("cov"),
+        F.var_pop(F.when(train, x)).alias("var"),
+    )
+    n = F.col("n_train")
+    slope = F.coalesce(F.try_divide(F.col("cov"), F.col("var")), F.lit(0.0)) * n / (n + alpha)
+    monthly = F.col("mean_y") + slope * (F.col("sitting_rate") - F.col("mean_x"))
+    method = F.when(F.col("sitting_rate").isNull(), "inactive").when(n >= min_rows, "model").otherwise("run_rate")
+    rest = F.when(F.col("method") == "inactive", 0.0).when(F.col("method") == "model", monthly).otherwise(F.col("sitting_rate"))
+    g = g.withColumn("method", method).withColumn("predicted_rest", rest * (13 - month))
+    return g.select("series_id", "ytd_actual", "n_train", "method", "predicted_rest", (F.col("ytd_actual") + F.col("predicted_rest")).alias("year_end"))
+
+
+def roll_forward_core_features(ms: DataFrame, year: int = 2025, month: int = 3, burn: float = 0.9, top: float = 0.95) -> DataFrame:
+    """The core features of each month from the sitting month to December, with each prediction.
+
+    A month's prediction is the mean of the last revenue and the run rate of
+    what is left; it joins the history, from which the features are built
+    again, and ``burn`` of it leaves the rest-of-year amounts.  The signed and
+    unsigned shares grow by the middle of the series' trend band each month, up
+    to ``top``; pipeline quality grows alike without a limit.
+    """
+    df = series_rows(ms)
+    before = (F.col("year") < year) | ((F.col("year") == year) & (F.col("month_num") < month))
+    history = df.filter(before & F.col("actual_revenue").isNotNull())
+    last = history.groupBy("series_id").agg(F.max_by("actual_revenue", F.struct("year", "month_num")).alias("last"))
+    sit = df.filter((F.col("year") == year) & (F.col("month_num") == month)).select("series_id", *[nz(c).alias(c) for c in (S, U, P)])
+    sit = sit.join(last, "series_id", "left").withColumn("total", F.col(S) + F.col(U) + F.col(P))
+
+    def step(acc, t):
+        rate = acc["total"] / (F.lit(13) - t)
+        predicted = F.when(acc["last"].isNull(), rate).otherwise((acc["last"] + rate) / 2)
+        row = F.struct(t.alias("month_num"), acc["total"].alias("total_rem"), predicted.alias("predicted"))
+        left = F.greatest(F.lit(0.0), acc["total"] - burn * predicted)
+        return F.struct(predicted.alias("last"), left.alias("total"), F.concat(acc["rows"], F.array(row)).alias("rows"))
+
+    start = F.struct("last", "total", F.expr("cast(array() as array<struct<month_num: int, total_rem: double, predicted: double>>)").alias("rows"))
+    path = F.aggregate(F.sequence(F.lit(month), F.lit(12)), start, step, lambda acc: acc["rows"])
+    path = sit.select("series_id", S, U, P, "total", F.inline(path))
+    share = F.coalesce(F.try_divide(F.col("total_rem"), F.col("total")), F.lit(0.0))
+    future = path.select(
+        "series_id", F.lit(year).alias("year"), "month_num", F.col("predicted").alias("actual_revenue"),
+        *[(F.col(c) * share).alias(c) for c in (S, U, P)], "total_rem",
+    )
+    feats = add_core_features(with_position(history.unionByName(future, allowMissingColumns=True)))
+    in_year = Window.partitionBy("series_id", "year").orderBy("month_num").rowsBetween(Window.unboundedPreceding, -1)
+    feats = feats.withColumn("ytd_revenue", F.sum("actual_revenue").over(in_year))
+    feats = feats.withColumn("ytd_avg", F.col("ytd_revenue") / F.greatest(F.col("month_num") - 1, F.lit(1)))
+    feats = feats.withColumn("perf_vs_ytd", clip(ratio_eps(F.col("revenue_lag_1") - F.col("ytd_avg"), "ytd_avg"), -0.5, 0.5))
+    feats = feats.filter(F.col("total_rem").isNotNull())
+
+    growth = F.pow(1 + (F.col("lo") + F.col("hi")) / 2, F.col("month_num") - month)
+    starts = {"committed_ratio": F.col(S), "unsigned_ratio": F.col(U), "pipeline_quality": F.col(S) + 0.7 * F.col(U) + 0.3 * F.col(P)}
+    starts = sit.select("series_id", *[F.try_divide(v, F.col("total")).alias(k) for k, v in starts.items()])
+    feats = feats.drop("committed_ratio", "unsigned_ratio", "pipeline_quality").join(starts, "series_id").join(trend_band(ms, (year - 2, year - 1)), "series_id")
+    moves = (F.col("month_num") > month)
+
+    def drifted(c, limit=None):
+        grown = F.col(c) * growth
+        grown = grown if limit is None else F.least(F.lit(limit), grown)
+        return F.when(moves & (F.col(c) > 0), grown).otherwise(F.col(c))
+
+    feats = feats.withColumns(
+        {"committed_ratio": drifted("committed_ratio", top), "unsigned_ratio": drifted("unsigned_ratio", top), "pipeline_quality": drifted("pipeline_quality")}
+    )
+    return feats.select("series_id", "month_num", *CORE_FEATURES, "total_rem", F.col("actual_revenue").alias("predicted"))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``monthly_series`` table.
+FORECAST_LONG_SQL = """
+WITH rows AS (SELECT * FROM monthly_series QUALIFY ROW_NUMBER() OVER (PARTITION BY series_id, year, month_num ORDER BY row_index) = 1),
+sitting AS (
+  SELECT series_id, (COALESCE(committed_sign_revenue, 0) + COALESCE(committed_unsig_revenue, 0) + COALESCE(wtd_pipeline_revenue, 0)) / 10 AS forecast
+  FROM rows WHERE year = 2025 AND month_num = 3),
+months AS (
+  SELECT s.series_id, CAST(t AS INTEGER) AS month_num, strftime(make_date(2025, CAST(t AS INTEGER), 1), '%b') AS month, forecast, actual_revenue
+  FROM sitting s, range(3, 13) r(t) LEFT JOIN rows a ON a.series_id = s.series_id AND a.year = 2025 AND a.month_num = t)
+SELECT series_id, month_num, month, 'actual_revenue' AS revenue_type, actual_revenue AS revenue FROM months
+UNION ALL SELECT series_id, month_num, month, 'predicted_revenue', forecast FROM months
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revplan.operators import impute, ledger, quality, series, smoothing
+from revplan.operators import impute, ledger, quality, reconcile, series, smoothing
 from revplan.operators import features as _features
 from revplan.operators import models as _models
 from revplan.operators import scaling as _scaling
@@ -93,6 +93,22 @@ def vintage_revision(spark, data_dir):
     return ledger.vintage_revision(_t(spark, data_dir, "deal_ledger"))
 
 
+def analyst_accuracy_by_lead(spark, data_dir):
+    return reconcile.analyst_accuracy_by_lead(_t(spark, data_dir, "deal_ledger"))
+
+
+def vintage_forecast_drift(spark, data_dir):
+    return reconcile.vintage_forecast_drift(_t(spark, data_dir, "deal_ledger"))
+
+
+def reconcile_actuals(spark, data_dir):
+    return reconcile.reconcile_actuals(_t(spark, data_dir, "deal_ledger"), _t(spark, data_dir, "closed_actuals"))
+
+
+def resend_changes(spark, data_dir):
+    return reconcile.resend_changes(_t(spark, data_dir, "deal_ledger"))
+
+
 # --- ledger quality --------------------------------------------------------------------------
 
 def dq_row_count(spark, data_dir):
@@ -364,6 +380,32 @@ def forecast_recursive(spark, data_dir):
     return _forecast.forecast_recursive(_t(spark, data_dir, "monthly_series"), bundles)
 
 
+def forecast_long(spark, data_dir):
+    return _forecast.forecast_long(_t(spark, data_dir, "monthly_series"))
+
+
+def customer_year_end_forecast(spark, data_dir):
+    return _forecast.customer_year_end_forecast(_t(spark, data_dir, "customer_series"))
+
+
+def roll_forward_core_features(spark, data_dir):
+    rows = _forecast.roll_forward_core_features(_t(spark, data_dir, "monthly_series"))
+    return rows.select(
+        "series_id", "month_num", "revenue_lag_1", "revenue_lag_2", "revenue_lag_3", "revenue_3mo_avg",
+        "ytd_revenue", "total_rem", "committed_ratio", "predicted",
+    )
+
+
+def interval_coverage(spark, data_dir):
+    return _evaluate.interval_coverage(_t(spark, data_dir, "monthly_series"))
+
+
+def model_live_accuracy(spark, data_dir):
+    ms = _t(spark, data_dir, "monthly_series")
+    bundles = registry.scoring_bundles(_t(spark, data_dir, "model_registry"))
+    return _evaluate.model_live_accuracy(_models.predict(ms, bundles), ms, bundles)
+
+
 def forecast_errors(spark, data_dir):
     return _evaluate.forecast_errors(_t(spark, data_dir, "monthly_series"))
 

@@ -122,6 +122,7 @@ SCHEMAS = {
     "deal_ledger": DEAL_LEDGER,
     "closed_actuals": CLOSED_ACTUALS,
     "monthly_series": MONTHLY_SERIES,
+    "customer_series": MONTHLY_SERIES,
     "model_registry": MODEL_REGISTRY,
     "model_config": MODEL_CONFIG,
     "landing_files": LANDING_FILES,
