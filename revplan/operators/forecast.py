@@ -204,66 +204,97 @@ def sitting_months(ms: DataFrame, year: int = 2026, month: int | None = None) ->
     return sit.withColumn("sit_year", F.lit(year))
 
 
-def forecast_recursive(ms: DataFrame, bundles: DataFrame, year: int = 2026, month: int | None = None, burn: float = 0.9, sitting: DataFrame | None = None) -> DataFrame:
+def _using(value, use) -> F.Column:
+    """``use(value)`` with the value worked out once, however often the result needs it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def forecast_recursive(
+    ms: DataFrame, bundles: DataFrame, year: int = 2026, month: int | None = None, burn: float = 0.9, top: float = 0.95,
+    sitting: DataFrame | None = None, every_series: bool = False,
+) -> DataFrame:
     """Recursive forecast from a sitting month to December with each series' registry bundle.
 
     ``sitting`` lists (series_id, sit_year, m) runs; by default one run per
     series sitting in ``month`` of ``year``, or in its first month of ``year``
     without an actual.  History h holds the series' non-null actuals before the
-    sitting month; at each step the bundle scores a value map built from h
-    (revenue lags and three-month mean), last year's same-month actual,
-    calendar terms and the rest-of-year amounts, and the prediction is appended
-    to h.  Between steps the rest-of-year amounts burn down by ``burn`` ×
-    prediction (never below zero), pro rata across signed, unsigned and
-    pipeline.  Rows: one per (model, run, target month), with errors where an
-    actual exists.
+    sitting month.  At each step the bundle scores values built from h (revenue
+    lags and three-month mean), last year's same-month actual, calendar terms
+    and the rest-of-year amounts, and the prediction is appended to h.  Between
+    steps the rest-of-year total burns down by ``burn`` × prediction (never
+    below zero), and the signed share of it grows by the middle of the series'
+    trend band, up to ``top``; unsigned and pipeline keep their proportion.
+
+    Series without a bundle or a row in the sitting month are left out, unless
+    ``every_series`` is set: then the run rate of the latest known amounts
+    stands in, and ``model_name`` is null where there is no model.  Rows: one
+    per (series, run, target month), with errors where an actual exists.
     """
     df = series_rows(ms)
     sit = sitting if sitting is not None else sitting_months(ms, year, month)
     d = df.join(sit, "series_id")
-    sy = F.col("sit_year")
-    before = (F.col("year") < sy) | ((F.col("year") == sy) & (F.col("month_num") < F.col("m")))
+    sy, at = F.col("sit_year"), F.struct("year", "month_num")
+    before = at < F.struct(sy, "m")
+    now = at == F.struct(sy, "m")
+    amounts = F.max_by(F.when(before | now, F.struct(*INPUTS)), F.when(before | now, at)) if every_series else F.max(F.when(now, F.struct(*INPUTS)))
     hist = d.groupBy("series_id", "sit_year", "m").agg(
         F.sort_array(F.collect_list(F.when(before & F.col("actual_revenue").isNotNull(), F.struct("year", "month_num", "actual_revenue")))).alias("h"),
-        F.first(F.when((F.col("year") == sy) & (F.col("month_num") == F.col("m")), F.struct(*INPUTS)), ignorenulls=True).alias("row"),
+        amounts.alias("row"),
         F.collect_list(F.when(F.col("year") == sy - 1, F.struct("month_num", "actual_revenue"))).alias("ly"),
     )
-    hist = hist.filter(F.col("row").isNotNull()).select(
-        "series_id", "sit_year", "m", F.transform("h", lambda e: e["actual_revenue"]).alias("h"), "row",
-        F.map_from_entries("ly").alias("ly"),
+    if not every_series:
+        hist = hist.filter(F.col("row").isNotNull())
+    # The band is learned from 2023 and 2024, so earlier runs take the middle of its default.
+    band = trend_band(ms).select("series_id", ((F.col("lo") + F.col("hi")) / 2).alias("band"))
+    hist = hist.join(band, "series_id").select(
+        "series_id", "sit_year", "m", F.transform("h", lambda e: e["actual_revenue"]).alias("h"), F.map_from_entries("ly").alias("ly"),
+        *[nz(f"row.{c}").alias(c) for c in (S, U, P)], F.col("row.avg_prob_pct").alias("avg_prob_pct"),
+        F.when(sy > 2024, F.col("band")).otherwise(F.lit(0.035)).alias("growth"),
     )
     b = bundles.select("model_name", "series_id", "version", "intercept", "features", "coefficients", "medians", "centers", "scales")
-    x = hist.join(b, "series_id")
-    score = """
-      intercept + aggregate(sequence(1, size(features)), 0D, (a, i) ->
-        a + element_at(coefficients, i) * (coalesce(try_element_at(VALS, element_at(features, i)), element_at(medians, i)) - element_at(centers, i))
-            / IF(element_at(scales, i) = 0, 1D, element_at(scales, i)))"""
-    vals = """map(
-        'committed_sign_revenue', acc.s, 'committed_unsig_revenue', acc.u, 'wtd_pipeline_revenue', acc.p,
-        'avg_prob_pct', row.avg_prob_pct, 'remaining_months', CAST(13 - t AS DOUBLE),
-        'quarter', CAST(FLOOR((t - 1) / 3) + 1 AS DOUBLE),
-        'revenue_lag_1', try_element_at(acc.h, -1), 'revenue_lag_2', try_element_at(acc.h, -2),
-        'revenue_lag_3', try_element_at(acc.h, -3),
-        'signed_per_month', acc.s / (13 - t),
-        'ly_same_month_revenue', try_element_at(ly, t),
-        'revenue_3mo_avg', IF(size(acc.h) = 0, NULL,
-            aggregate(slice(acc.h, -least(3, size(acc.h)), 3), 0D, (z, v) -> z + v) / least(3, size(acc.h))))"""
-    pred = score.replace("VALS", vals)
-    keep = f"greatest(0D, (acc.s + acc.u + acc.p) - {burn}D * PRED)"
-    share = f"IF(acc.s + acc.u + acc.p > 0, {keep} / (acc.s + acc.u + acc.p), 0D)"
-    step = f"""
-      aggregate(sequence(m, 12),
-        named_struct('h', h, 's', coalesce(row.committed_sign_revenue, 0D), 'u', coalesce(row.committed_unsig_revenue, 0D),
-                     'p', coalesce(row.wtd_pipeline_revenue, 0D),
-                     'out', CAST(array() AS ARRAY<STRUCT<target_month: INT, predicted: DOUBLE>>)),
-        (acc, t) -> named_struct(
-          'h', concat(acc.h, array(PRED)),
-          's', acc.s * SHARE, 'u', acc.u * SHARE, 'p', acc.p * SHARE,
-          'out', concat(acc.out, array(named_struct('target_month', t, 'predicted', PRED)))),
-        acc -> acc.out)"""
-    share_e = share.replace("PRED", f"({pred})")
-    expr = step.replace("SHARE", f"({share_e})").replace("PRED", f"({pred})")
-    out = x.select("model_name", "series_id", "version", F.col("sit_year").alias("year"), F.col("m").alias("sitting_month"), F.inline(F.expr(expr)))
+    x = hist.join(b, "series_id", "left" if every_series else "inner")
+
+    def values(acc, t):
+        h, left = acc["h"], (F.lit(13) - t).cast("double")
+        last = F.slice(h, -F.least(F.lit(3), F.size(h)), 3)
+        mean = F.when(F.size(h) > 0, F.aggregate(last, F.lit(0.0), lambda a, v: a + v) / F.size(last))
+        named = {
+            S: acc["s"], U: acc["u"], P: acc["p"], "avg_prob_pct": F.col("avg_prob_pct"), "remaining_months": left,
+            "quarter": (F.floor((t - 1) / 3) + 1).cast("double"),
+            "revenue_lag_1": F.try_element_at(h, F.lit(-1)), "revenue_lag_2": F.try_element_at(h, F.lit(-2)), "revenue_lag_3": F.try_element_at(h, F.lit(-3)),
+            "signed_per_month": acc["s"] / left, "ly_same_month_revenue": F.try_element_at(F.col("ly"), t), "revenue_3mo_avg": mean,
+        }
+        return F.create_map(*[v for name, value in named.items() for v in (F.lit(name), value)])
+
+    def score(v):
+        def term(total, i):
+            scale = F.element_at("scales", i)
+            value = F.coalesce(F.try_element_at(v, F.element_at("features", i)), F.element_at("medians", i))
+            return total + F.element_at("coefficients", i) * (value - F.element_at("centers", i)) / F.when(scale == 0, 1.0).otherwise(scale)
+
+        return F.when(F.col("intercept").isNotNull(), F.col("intercept") + F.aggregate(F.sequence(F.lit(1), F.size("features")), F.lit(0.0), term))
+
+    def step(acc, t):
+        total = acc["s"] + acc["u"] + acc["p"]
+
+        def advance(predicted):
+            left = F.greatest(F.lit(0.0), total - burn * predicted)
+            share = F.coalesce(F.try_divide(acc["s"], total), F.lit(0.0))
+            grown = F.when((share > 0) & (share < top), F.least(F.lit(top), share * (1 + F.col("growth")))).otherwise(share)
+            signed = F.when(acc["u"] + acc["p"] == 0, left).otherwise(left * grown)
+            rest = F.coalesce(F.try_divide(left - signed, acc["u"] + acc["p"]), F.lit(0.0))
+            row = F.struct(t.alias("target_month"), predicted.alias("predicted"))
+            return F.struct(
+                F.concat(acc["h"], F.array(predicted)).alias("h"), signed.alias("s"), (acc["u"] * rest).alias("u"), (acc["p"] * rest).alias("p"),
+                F.concat(acc["rows"], F.array(row)).alias("rows"),
+            )
+
+        return _using(_using(values(acc, t), lambda v: F.coalesce(score(v), total / (F.lit(13) - t))), advance)
+
+    none = F.expr("cast(array() as array<struct<target_month: int, predicted: double>>)")
+    start = F.struct("h", F.col(S).alias("s"), F.col(U).alias("u"), F.col(P).alias("p"), none.alias("rows"))
+    path = F.aggregate(F.sequence(F.col("m"), F.lit(12)), start, step, lambda acc: acc["rows"])
+    out = x.select("model_name", "series_id", "version", F.col("sit_year").alias("year"), F.col("m").alias("sitting_month"), F.inline(path))
     act = df.select("series_id", "year", F.col("month_num").alias("target_month"), F.col("actual_revenue").alias("actual"))
     out = out.join(act, ["series_id", "year", "target_month"], "left")
     err = F.col("actual") - F.col("predicted")

@@ -209,7 +209,8 @@ def train_and_register(ms: DataFrame, config: DataFrame, reg: DataFrame, created
 
     The run settings in force give the last training year and the test year;
     training rows are months up to that year with a target.  The one-row
-    settings table is joined, not collected.
+    settings table is joined, not collected.  A series without enough rows or
+    inputs gets a version with algorithm ``run_rate``.
     """
     settings = registry.current_run_settings(config).select(F.col("trained_year").alias("_ty"), F.col("test_year").alias("_tsy"))
     feats = registry_feature_frame(ms).join(F.broadcast(settings), F.lit(True))
@@ -220,11 +221,17 @@ def train_and_register(ms: DataFrame, config: DataFrame, reg: DataFrame, created
     pc = selection.prune_correlated(filled, REGISTRY_CANDIDATES, 0.85).filter("kept").select("series_id", "feature")
     kept = nr.join(pc, ["series_id", "feature"])
     bundles = fit_ridge_bundles(train, REGISTRY_CANDIDATES, kept)
-    years = train.select("series_id", "_ty", "_tsy").distinct()
-    fitted = bundles.join(years, "series_id").select(
+    every = feats.groupBy("series_id", "_ty", "_tsy").agg(F.coalesce(F.median("signed_per_month"), F.lit(0.0)).alias("_rate"))
+    # A model that repeats the signed run rate, for series that are too short to fit one.
+    plain = {
+        "alpha": F.lit(0.0), "intercept": F.lit(0.0), "features": F.array(F.lit("signed_per_month")), "coefficients": F.array(F.lit(1.0)),
+        "medians": F.array("_rate"), "centers": F.array(F.lit(0.0)), "scales": F.array(F.lit(1.0)),
+    }
+    fitted = every.join(bundles, "series_id", "left").select(
         F.concat(F.lit("revenue_ridge_"), F.col("series_id").cast("string")).alias("model_name"),
-        "series_id", F.lit("ridge").alias("algorithm"), "alpha", F.lit(None).cast("double").alias("l1_ratio"),
-        "intercept", "features", "coefficients", "medians", "centers", "scales", "metrics",
+        "series_id", F.when(F.col("alpha").isNull(), "run_rate").otherwise("ridge").alias("algorithm"), F.lit(None).cast("double").alias("l1_ratio"),
+        *[F.coalesce(F.col(c), v).alias(c) for c, v in plain.items()],
+        F.coalesce("metrics", F.struct(*[F.lit(None).cast("double").alias(c) for c in ("mae", "rmse", "mape", "r2")])).alias("metrics"),
         F.col("_ty").alias("trained_year"), F.col("_tsy").alias("test_year"), F.lit("READY").alias("status"),
     )
     return registry.register_models(reg, fitted, created_at)
@@ -304,26 +311,27 @@ def scaled_by(train: DataFrame, rows: DataFrame, cand, method: str = "robust"):
 
 
 def model_search_backtest(ms: DataFrame, test_year: int = 2025) -> DataFrame:
-    """Impute, engineer run-rate features, screen, grid-search per series, then backtest every sitting month.
+    """Engineer run-rate features, impute, screen, grid-search per series, then backtest every sitting month.
 
+    Gaps take the last known value, growth terms zero, and what is left the
+    training median, so no prediction depends on its own or a later month.
     Returns one row per (series, sitting month, target month) with the winning
     candidate's prediction and the actual.
     """
     base = series.series_rows(ms)
-    s_fill = impute.impute_decay(ms).select("series_id", "year", "month_num", F.col("committed_sign_revenue").alias("_s"))
-    p_fill = impute.impute_seasonal_median(ms).select("series_id", "year", "month_num", F.col("avg_prob_pct").alias("_p"))
-    base = base.join(s_fill, series.KEY, "left").join(p_fill, series.KEY, "left")
-    base = base.withColumn("committed_sign_revenue", F.col("_s")).withColumn("avg_prob_pct", F.col("_p")).drop("_s", "_p")
-    feats = features.add_run_rate_features(base.repartition("series_id").withColumn("pos", F.row_number().over(Window.partitionBy("series_id").orderBy("year", "month_num"))))
-    cand = [c for c in features.RUN_RATE_CANDIDATES]
-    feats = impute.impute_by_policy(feats, cand)
+    feats = features.add_run_rate_features(series.with_position(base.repartition("series_id")))
+    # One input is measured against the month's own revenue; the others look back only.
+    cand = [c for c in features.RUN_RATE_CANDIDATES if c != "forecast_achievability"]
+    upto = Window.partitionBy("series_id").orderBy("year", "month_num").rowsBetween(Window.unboundedPreceding, 0)
+    past = {c: F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(upto)) for c in cand if impute.policy_for(c) != "zero"}
+    feats = feats.withColumns({**past, **{c: nz(c) for c in cand if c not in past}})
     # Screens, scaling, search and scoring all read these rows: cut the lineage once
     # (reliable checkpoint in the shared folder) instead of recomputing it per branch.
     ensure_checkpoint_dir(ms.sparkSession)
     feats = feats.checkpoint()
     train = feats.filter((F.col("year") < test_year) & F.col("actual_revenue").isNotNull())
     leak = selection.leakage_screen(train, cand).filter(~F.col("dropped")).select("series_id", "feature")
-    coll = selection.prune_collinear(train, cand).filter(~F.col("dropped")).select("series_id", "feature")
+    coll = selection.prune_collinear(train, cand, max_pairs=None).filter(~F.col("dropped")).select("series_id", "feature")
     kept = leak.join(coll, ["series_id", "feature"]).groupBy("series_id").agg(F.collect_set("feature").alias("_ks"))
     ztrain = scaled_by(train, train, cand).join(kept, "series_id")
     ztrain = ztrain.withColumn("_kept", F.array(*[F.array_contains("_ks", F.lit(c)) for c in cand]))
@@ -348,7 +356,10 @@ def model_search_backtest(ms: DataFrame, test_year: int = 2025) -> DataFrame:
 
 
 def forecast_direct(ms: DataFrame, test_year: int = 2025) -> DataFrame:
-    """Direct backtest: a per-series ridge on horizon terms, scored from every sitting month to December."""
+    """Direct backtest: a per-series ridge on horizon terms, scored from every sitting month to December.
+
+    Series that are too short for a model are scored by their run rate, as ``method`` says.
+    """
     hf = forecast.HORIZON_FEATURES
     base = series.series_rows(ms)
     own = base.select(
@@ -362,13 +373,18 @@ def forecast_direct(ms: DataFrame, test_year: int = 2025) -> DataFrame:
     bundles = fit_ridge_bundles(train, hf, every)
     hz = forecast.horizon_features(ms, test_year)
     vals = F.create_map(*[x for c in hf for x in (F.lit(c), F.col(c).cast("double"))])
-    scored = hz.withColumn("values", vals).join(bundles, "series_id")
-    scored = scored.select("series_id", "sitting_month", "target_month", models.score_expr().alias("predicted"))
+    scored = hz.withColumn("values", vals).join(bundles, "series_id", "left")
+    fitted = F.col("intercept").isNotNull()
+    scored = scored.select(
+        "series_id", "sitting_month", "target_month",
+        F.when(fitted, "model").otherwise("run_rate").alias("method"),
+        F.when(fitted, models.score_expr()).otherwise(F.col("total_run_rate")).alias("predicted"),
+    )
     act = base.filter(F.col("year") == test_year).select("series_id", F.col("month_num").alias("target_month"), F.col("actual_revenue").alias("actual"))
     out = scored.join(act, ["series_id", "target_month"], "left")
     mape = F.when(F.col("actual") != 0, F.lit(100.0) * F.abs(F.col("actual") - F.col("predicted")) / F.abs("actual"))
     e = evaluate.errors("actual", "predicted")
-    return out.select("series_id", F.lit(test_year).alias("year"), "sitting_month", "target_month", "predicted", "actual", *[v.alias(k) for k, v in e.items()], mape.alias("mape"))
+    return out.select("series_id", F.lit(test_year).alias("year"), "sitting_month", "target_month", "method", "predicted", "actual", *[v.alias(k) for k, v in e.items()], mape.alias("mape"))
 
 
 def projected_feature_forecast(ms: DataFrame, year: int = 2026, month: int = 6, alpha: float = 0.1, l1_ratio: float = 0.5) -> DataFrame:
@@ -404,35 +420,41 @@ def projected_feature_forecast(ms: DataFrame, year: int = 2026, month: int = 6,
 # --- published output ----------------------------------------------------------------------------------
 
 
-def forecast_output(ledger_df: DataFrame, ms: DataFrame, reg: DataFrame, root: str = "monthly_data/") -> DataFrame:
-    """Published yearly forecast per (vintage, business unit): analyst and model year-end, margin, delta, JSON detail.
+def unit_year_ends(ms: DataFrame, reg: DataFrame, sitting: DataFrame) -> DataFrame:
+    """Forecast of the whole year per sitting month and business unit, over all of the unit's series.
 
-    Every vintage of the ledger is a sitting month; the model forecast of a
-    business unit is the sum over its series of actuals before the sitting
-    month plus the recursive predictions from it.
+    A series adds its actuals before the sitting month and its recursive
+    forecast from it; without a usable model it takes its run rate.  The
+    margin combines the models' errors, or those of the run rate.
     """
-    analyst = vintages.upsert_forecasts(ledger_df, root).select("year", "month", "identifier", F.col("analyst_forecast").alias("fpna_forecast"))
-    vint = analyst.select(F.col("year").alias("sit_year"), F.col("month").alias("m")).distinct()
-    seg = series.series_rows(ms).select("series_id", "segment", "year").distinct()
-    sitting = seg.join(vint, seg["year"] == vint["sit_year"]).select("series_id", "sit_year", "m").distinct()
     bundles = registry.scoring_bundles(reg)
-    path = forecast.forecast_recursive(ms, bundles, sitting=sitting)
-    ye = forecast.year_end_from_path(path, ms)
-    segs = series.series_rows(ms).select("series_id", "segment").distinct()
-    rmse = bundles.select("series_id", F.col("metrics.rmse").alias("rmse"))
-    ye = ye.join(segs, "series_id").join(rmse, "series_id", "left")
-    per_series = F.struct("series_id", "ytd_actual", "predicted_rest", "year_end")
-    model = ye.groupBy(F.col("year"), F.col("sitting_month").alias("month"), F.col("segment").alias("identifier")).agg(
+    ye = forecast.year_end_from_path(forecast.forecast_recursive(ms, bundles, sitting=sitting, every_series=True), ms)
+    rows = series.series_rows(ms).withColumn("miss", F.col("actual_revenue") - series.stand_in_forecast())
+    units = rows.groupBy("series_id").agg(
+        F.max_by("segment", F.struct("year", "month_num")).alias("identifier"), F.sqrt(F.avg(F.col("miss") * F.col("miss"))).alias("run_rate_rmse")
+    )
+    ye = ye.join(units, "series_id").join(bundles.select("series_id", F.col("metrics.rmse").alias("rmse")), "series_id", "left")
+    method = F.when(F.col("model_name").isNull(), "run_rate").otherwise("model").alias("method")
+    return ye.groupBy("year", F.col("sitting_month").alias("month"), "identifier").agg(
         F.sum("year_end").alias("absolute_model_forecast"),
-        F.sqrt(F.sum(F.pow(F.col("rmse"), 2) * F.col("n_steps"))).alias("_sigma"),
-        F.sort_array(F.collect_list(per_series)).alias("_detail"),
+        (F.lit(Z95) * F.sqrt(F.sum(F.pow(F.coalesce("rmse", "run_rate_rmse"), 2) * F.col("n_steps")))).alias("margin_of_error"),
+        F.sort_array(F.collect_list(F.struct("series_id", method, "ytd_actual", "predicted_rest", "year_end"))).alias("detail"),
     )
-    out = analyst.join(model, ["year", "month", "identifier"], "left")
+
+
+def forecast_output(ledger_df: DataFrame, ms: DataFrame, reg: DataFrame, root: str = "monthly_data/") -> DataFrame:
+    """Published yearly forecast per (vintage, business unit): analyst and model year-end, margin, delta, JSON detail.
+
+    Every vintage of the ledger is a sitting month for all series with a row in its year.
+    """
+    analyst = vintages.upsert_forecasts(ledger_df, root).select("year", "month", "identifier", F.col("analyst_forecast").alias("fpna_forecast"))
+    vint = analyst.select("year", F.col("month").alias("m")).distinct()
+    sitting = ms.select("series_id", "year").distinct().join(vint, "year").withColumnRenamed("year", "sit_year")
+    out = analyst.join(unit_year_ends(ms, reg, sitting), ["year", "month", "identifier"], "left")
     return out.select(
-        "year", "month", "identifier", "fpna_forecast", "absolute_model_forecast",
-        (F.lit(Z95) * F.col("_sigma")).alias("margin_of_error"),
+        "year", "month", "identifier", "fpna_forecast", "absolute_model_forecast", "margin_of_error",
         (F.col("absolute_model_forecast") - F.col("fpna_forecast")).alias("delta_forecast"),
-        F.to_json("_detail").alias("feature_set"),
+        F.to_json("detail").alias("feature_set"),
     )
 
 
@@ -473,22 +495,12 @@ def monthly_production_run(landing_df: DataFrame, ledger_df: DataFrame, ms: Data
     score = quality.dq_health_score(rows, gate=gate, root=prefix).select("health_score", "may_run")
     feature_row = vintages.upsert_features(rows, prefix)
     analyst = vintages.analyst_forecast_rows(rows, prefix).select("year", "month", "identifier", F.col("analyst_forecast").alias("fpna_forecast"))
-    bundles = registry.scoring_bundles(reg)
-    path_df = forecast.forecast_recursive(ms, bundles, vy, vm)
-    ye = forecast.year_end_from_path(path_df, ms)
-    segs = series.series_rows(ms).select("series_id", "segment").distinct()
-    rmse = bundles.select("series_id", F.col("metrics.rmse").alias("rmse"))
-    ye = ye.join(segs, "series_id").join(rmse, "series_id", "left")
-    model = ye.groupBy(F.col("segment").alias("identifier")).agg(
-        F.sum("year_end").alias("absolute_model_forecast"),
-        F.sqrt(F.sum(F.pow(F.col("rmse"), 2) * F.col("n_steps"))).alias("_sigma"),
-    )
+    model = unit_year_ends(ms, reg, forecast.sitting_months(ms, vy, vm)).select("identifier", "absolute_model_forecast", "margin_of_error")
     fs = feature_row.select(F.to_json(F.struct(*feature_row.columns)).alias("feature_set"))
     out = analyst.join(model, "identifier", "left").join(F.broadcast(fs), F.lit(True)).join(F.broadcast(score), F.lit(True))
     out = out.filter(F.col("may_run"))
     return out.select(
-        "year", "month", "identifier", "fpna_forecast", "absolute_model_forecast",
-        (F.lit(Z95) * F.col("_sigma")).alias("margin_of_error"),
+        "year", "month", "identifier", "fpna_forecast", "absolute_model_forecast", "margin_of_error",
         (F.col("absolute_model_forecast") - F.col("fpna_forecast")).alias("delta_forecast"),
         "feature_set", "health_score", "may_run",
     )
