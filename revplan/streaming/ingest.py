@@ -1,9 +1,9 @@
 """Ingest ledger files as they land and keep the stored vintage tables current.
 
-The landing folder is read as a file stream with the declared ledger schema.
-Each micro-batch (one or more newly landed files) is
+Landed CSV files, or a ledger table in Parquet, are read as a file stream with
+the declared ledger schema.  Each micro-batch (one or more newly landed files) is
 
-1. checked: the per-file quality report is appended to ``<tables>/quality``;
+1. checked: each file's health score is kept in ``<tables>/quality``;
 2. gated: files scoring below ``gate`` are held back (optional);
 3. transformed into per-file client rows, the vintage feature row and the
    analysts' forecasts per business unit;
@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 
 from revplan.operators import quality, vintages
 from revplan.operators.ledger import VINTAGE
-from revplan.session import shared_dir
 from revplan.sources import snapshots
 from revplan.sources.tables import DEAL_LEDGER, conform
 
@@ -56,6 +55,15 @@ def ledger_stream(spark: SparkSession, landing_root: str, pattern: str = "*.csv"
     return df
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Streaming DataFrame over a folder of ledger rows in Parquet, which name their source file and its time.
+
+    All rows of a source file must arrive together, so files aren't split into several triggers.
+    """
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+    return conform(stream, DEAL_LEDGER, "deal_ledger")
+
+
 def _quote(text: str) -> str:
     return "".join("\\" + ch if ch in r"\.^$|?*+()[]{}" else ch for ch in text)
 
@@ -65,7 +73,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, tables_dir: str, gate: fl
     batch = conform(batch, DEAL_LEDGER, "deal_ledger").persist()
     try:
         scores = quality.dq_health_score(batch, root=root)
-        scores.write.mode("append").parquet(os.path.join(tables_dir, "quality"))
+        snapshots.upsert(spark, os.path.join(tables_dir, "quality"), scores, ["source_file"])
         if gate is not None:
             batch = quality.gate_files(batch, scores.withColumn("may_run", F.col("health_score") >= gate))
         clients = vintages.latest_per_key(vintages.client_file_totals(batch, root), ["client_code", *VINTAGE])
@@ -79,26 +87,16 @@ def apply_batch(spark: SparkSession, batch: DataFrame, tables_dir: str, gate: fl
         batch.unpersist()
 
 
-def run_ingest(
-    spark: SparkSession,
-    landing_root: str,
-    tables_dir: str,
-    checkpoint: str | None = None,
-    gate: float | None = 50.0,
-    pattern: str = "*.csv",
-    root: str = "",
-):
+def run_ingest(spark: SparkSession, stream: DataFrame, tables_dir: str, checkpoint: str | None = None, gate: float | None = 50.0, root: str = ""):
     """Process every file landed since the last run (``availableNow``) and stop.
 
     ``root`` is the prefix that precedes the ``<year>/<Mon>/`` folders in the
     relative file name (empty when the landing root is the vintage tree
     itself).  The checkpoint defaults to a folder beside the tables.
     """
-    checkpoint = checkpoint or os.path.join(tables_dir, "_ingest_checkpoint")
-    stream = ledger_stream(spark, landing_root, pattern)
     q = (
         stream.writeStream.foreachBatch(lambda df, epoch: apply_batch(spark, df, tables_dir, gate, root))
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", checkpoint or os.path.join(tables_dir, "_ingest_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
@@ -108,7 +106,3 @@ def run_ingest(
 
 def stored_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
     return snapshots.read_current(spark, os.path.join(tables_dir, name))
-
-
-def default_tables_dir(spark: SparkSession) -> str:
-    return shared_dir(spark, "vintage-tables")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from revplan.operators import forecast, impute, series, vintages
 from revplan.sources import snapshots
 from revplan.sources.tables import read_table
+from revplan.streaming import ingest
 
 
 def test_a_file_counts_whole_at_its_latest_time(spark, odd_dir):
@@ -51,3 +52,33 @@ def test_nothing_follows_december(spark, small_dir):
 def test_training_reaches_the_year_before(spark, small_dir):
     ms = read_table(spark, small_dir, "monthly_series")
     assert series.training_rows(ms, 2026).agg(F.max("year")).first()[0] == 2025
+
+
+def test_ingest_stops_restarts_and_replays(spark, odd_dir, tmp_path):
+    ledger = read_table(spark, odd_dir, "deal_ledger").filter("source_file like '%/2024/%' or source_file like '%/2025/%'")
+    landing, tables = str(tmp_path / "ledger"), str(tmp_path / "tables")
+    names = ["quality", "vintage_clients", "vintage_features", "published_forecasts"]
+
+    def land(year):
+        ledger.filter(F.col("source_file").contains(f"/{year}/")).coalesce(1).write.mode("append").parquet(landing)
+
+    def stored():
+        return {n: sorted(map(repr, ingest.stored_table(spark, tables, n).collect())) for n in names}
+
+    def run(checkpoint="one"):
+        ingest.run_ingest(spark, ingest.table_stream(spark, landing), tables, str(tmp_path / checkpoint), gate=None, root="monthly_data/")
+
+    land(2025)
+    run()
+    land(2024)  # older files that land after newer ones
+    run()
+    got = stored()
+    whole = vintages.ingest_vintages(ledger)
+    rows = ingest.stored_table(spark, tables, "vintage_clients").select(whole.columns)
+    rounded = lambda df: df.withColumns({c: F.round(c, 2) for c in ("signed", "unsigned", "pipeline")})
+    assert rows.count() == whole.count() and rounded(rows).exceptAll(rounded(whole)).count() == 0
+    run()  # nothing new
+    assert stored() == got
+    run("two")  # a new checkpoint reads every file again
+    assert {n: len(r) for n, r in stored().items()} == {n: len(r) for n, r in got.items()}
+    assert rounded(ingest.stored_table(spark, tables, "vintage_clients").select(whole.columns)).exceptAll(rounded(whole)).count() == 0
