@@ -242,6 +242,21 @@ def test_shared_passages_are_found(docs, rows, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_every_pair_with_a_shared_passage_is_found(spark):
+    # A line that all texts hold stands in the passages too, and unrelated texts stand between the holders.
+    rng = random.Random(11)
+    line, shared = words(rng, 25, 5000), [words(rng, 30, 5000) for _ in range(12)]
+    data = [(i, f"{words(rng, 60, 5000)} {shared[i // 3 % 12] if i % 3 == 1 else words(rng, 30, 5000)} {line} {words(rng, 60, 5000)}") for i in range(144)]
+    data += [(200 + i, data[1][1]) for i in range(3)]
+    table = spark.createDataFrame(data, "doc_id long, text string").repartition(5)
+    found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(table).collect()}
+    holders = [i for i in range(144) if i % 3 == 1]
+    expected = {(a, b) for a in holders for b in holders if a > b and a // 3 % 12 == b // 3 % 12}
+    assert expected <= found
+    assert {a for a, _ in found - expected} <= {200, 201, 202}
+    assert {a for a, b in found if b in (1, 200, 201)} >= {200, 201, 202}
+
+
 def test_quality_rejects_what_labels_reject(spark, docs, empty):
     rng = random.Random(6)
     data = [(i, words(rng, 80) + (" vile scum" if i % 5 == 0 else ""), 1) for i in range(1500)]
