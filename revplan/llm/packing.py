@@ -35,14 +35,24 @@ WORD = re.compile("[^\\W\\d_]+|(?:[^\\w\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u
 REMEMBERED = 300_000
 
 
+#: The vocabulary writes bytes as characters: printable ones as themselves, the others from U+0100 on, in order.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
 class _Remembered(dict):
     """Token ids by chunk; what is missing is encoded."""
 
     def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.merges = tokenizer, tokenizer.model
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+        if chunk.isalpha() and chunk == chunk.lower() and unicodedata.is_normalized("NFC", chunk):
+            # Letters are never split before merging, so that the other steps can be left out.
+            pieces = self.merges.tokenize(chunk.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+            ids = array("I", [piece.id for piece in pieces]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
         self[chunk] = ids
