@@ -2,21 +2,23 @@
 
 Each check is a grouped aggregation keyed by ``source_file``; per-column checks
 first unpivot the checked columns into (column_name, value) pairs so one
-aggregation covers them all, rather than one job per column.  Quantiles are
-exact (linear interpolation) per file and column: an accepted ledger file is
-bounded by the row-count check (at most ``hi`` rows), so the exact percentile
-buffer of one group stays small.  ``ledger_quantiles_approx`` gives mergeable
-sketch quantiles for files of any size.
+aggregation covers them all, rather than one job per column.  Quartiles are
+exact for files of any size; ``ledger_quantiles_approx`` gives mergeable sketch
+quartiles in a single pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revplan.functions.columns import CATEGORY_LABELS, INF, div, is_finite
-from revplan.sources.tables import LEDGER_TEXT_COLUMNS, MONTH_COLUMNS
+from revplan.functions.columns import ACTUALS_MARK, CATEGORY_LABELS, INF, is_finite
+from revplan.functions.quantiles import exact_quantiles
+from revplan.session import written
+from revplan.sources.tables import DEAL_LEDGER, LEDGER_TEXT_COLUMNS, MONTH_COLUMNS
 
 # The fourteen columns a ledger file must carry.
 REQUIRED_COLUMNS = ["revenue_category", "probability_per", *MONTH_COLUMNS]
@@ -81,20 +83,15 @@ def dq_zero_rows(ledger: DataFrame) -> DataFrame:
     )
 
 
-def dq_describe(ledger: DataFrame) -> DataFrame:
+def dq_describe(ledger: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of finite values per file and numeric column."""
-    long = _long(ledger, NUMERIC_COLUMNS)
-    v = F.when(is_finite("value"), F.col("value"))
-    return long.groupBy("source_file", "column_name").agg(
-        F.count(v).alias("n"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.percentile(v, 0.25).alias("q25"),
-        F.percentile(v, 0.5).alias("median"),
-        F.percentile(v, 0.75).alias("q75"),
-        F.max(v).alias("max"),
+    long = _long(ledger, columns).withColumn("value", F.when(is_finite("value"), F.col("value")))
+    key = ["source_file", "column_name"]
+    plain = long.groupBy(*key).agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max")
     )
+    quartiles = exact_quantiles(ledger, ["source_file"], columns, {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    return plain.join(quartiles, key, "left").select(*key, "n", "mean", "std", "min", "q25", "median", "q75", "max")
 
 
 def dq_duplicates(ledger: DataFrame) -> DataFrame:
@@ -178,26 +175,51 @@ def dq_dead_columns(ledger: DataFrame) -> DataFrame:
     return g.filter(~F.col("any_value")).select("source_file", "column_name")
 
 
+def _beyond_fences(ledger: DataFrame, quartiles: DataFrame, k: float) -> DataFrame:
+    """Amounts more than ``k`` interquartile ranges outside the quartiles q1 and q3 of their file and column."""
+    spread = F.col("q3") - F.col("q1")
+    fences = quartiles.withColumns({"lower": F.col("q1") - k * spread, "upper": F.col("q3") + k * spread})
+    bounds = fences.groupBy("source_file").agg(F.map_from_entries(F.collect_list(F.struct("column_name", F.struct("lower", "upper")))).alias("b"))
+    far = [F.when(is_finite(c) & ((F.col(c) < F.col("b")[c]["lower"]) | (F.col(c) > F.col("b")[c]["upper"])), F.lit(c)) for c in MONTH_COLUMNS]
+    # Only amounts beyond the fences become rows.
+    hits = ledger.select("source_file", *MONTH_COLUMNS).join(bounds, "source_file").select("source_file", F.explode(F.array_compact(F.array(*far))).alias("column_name"))
+    counts = hits.groupBy("source_file", "column_name").agg(F.count(F.lit(1)).alias("n_outliers"))
+    return fences.join(counts, ["source_file", "column_name"], "left").withColumn("n_outliers", F.coalesce("n_outliers", F.lit(0)))
+
+
 def dq_outliers(ledger: DataFrame, k: float = 3.0) -> DataFrame:
     """Amounts beyond k interquartile ranges outside the quartiles, per file and month column."""
-    long = _long(ledger, MONTH_COLUMNS).withColumn("value", F.when(is_finite("value"), F.col("value")))
-    fences = long.groupBy("source_file", "column_name").agg(
-        F.percentile("value", 0.25).alias("q1"), F.percentile("value", 0.75).alias("q3")
-    )
-    iqr = F.col("q3") - F.col("q1")
-    fences = fences.withColumns({"lower": F.col("q1") - k * iqr, "upper": F.col("q3") + k * iqr})
-    counts = long.join(fences, ["source_file", "column_name"]).groupBy("source_file", "column_name").agg(
-        F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).alias("n_outliers")
-    )
-    return fences.join(counts, ["source_file", "column_name"]).select(
-        "source_file", "column_name", "q1", "q3", "lower", "upper", "n_outliers"
-    )
+    key = ["source_file", "column_name"]
+    quartiles = exact_quantiles(ledger, ["source_file"], MONTH_COLUMNS, {"q1": 0.25, "q3": 0.75})
+    every = ledger.select("source_file").distinct().select("source_file", F.explode(F.array(*[F.lit(c) for c in MONTH_COLUMNS])).alias("column_name"))
+    return _beyond_fences(ledger, every.join(quartiles, key, "left"), k).select(*key, "q1", "q3", "lower", "upper", "n_outliers")
+
+
+def dq_sample(ledger: DataFrame, rows: int = 5) -> DataFrame:
+    """A fixed sample of each file: of every one of ``rows`` classes of row hashes, the row with the smallest hash.
+
+    Finding the hashes takes one aggregation of whole numbers; no rows are sorted or gathered for it.
+    """
+    hashed = ledger.withColumn("row_hash", F.xxhash64(*ledger.columns))
+    chosen = hashed.groupBy("source_file", F.pmod("row_hash", F.lit(rows)).alias("class")).agg(F.min("row_hash").alias("row_hash"))
+    return hashed.join(chosen.drop("class"), ["source_file", "row_hash"], "left_semi").dropDuplicates(["source_file", "row_hash"]).drop("row_hash")
 
 
 def _shortest_text(c: str, dtype) -> F.Column:
-    """A value as text; doubles in their shortest round-trip decimal form."""
+    """A value as text; doubles in their shortest round-trip decimal form, without an exponent."""
+    if not isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.col(c).cast("string")
     # Adding 0.0 makes -0.0 and 0.0, which are equal, print alike.
-    return (F.col(c) + F.lit(0.0) if isinstance(dtype, (T.DoubleType, T.FloatType)) else F.col(c)).cast("string")
+    text = (F.col(c) + F.lit(0.0)).cast("string")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0$", "")
+    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).cast("int")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    plain, places = F.replace(digits, F.lit("."), F.lit("")), F.greatest(F.length(digits) - 2, F.lit(0))
+    large = F.when(power >= places, F.concat(F.rpad(plain, power + 1, "0"), F.lit(".0"))).otherwise(
+        F.concat(F.substr(plain, F.lit(1), power + 1), F.lit("."), F.substr(plain, power + 2))
+    )
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), plain)
+    return F.when(~text.contains("E"), text).otherwise(F.concat(sign, F.when(power >= 0, large).otherwise(small)))
 
 
 def dq_constant_columns(ledger: DataFrame) -> DataFrame:
@@ -242,135 +264,175 @@ def _missing(c: str, doubles) -> F.Column:
     return F.col(c).isNull() | F.isnan(c) if c in doubles else F.col(c).isNull()
 
 
-def file_profile(ledger: DataFrame) -> DataFrame:
-    """Per-file counts behind every counting check, from one aggregation pass over the ledger.
+@dataclass(frozen=True)
+class Layout:
+    """How a ledger table departs from the declared columns."""
 
-    One row per file: rows, missing values per column, rows with a value per
-    required column, unknown categories, padded text, infinities and NaN,
-    probability scale counts and negative amounts.  All are plain counts, so
-    map-side partial aggregation shrinks each task's output to one row per file
-    before the shuffle, however many rows a file holds.
+    rows: DataFrame
+    missing: list[str]
+    misspelt: list[str]
+    other: list[str]
+
+
+def declared_layout(ledger: DataFrame) -> Layout:
+    """The ledger under its declared names and types, and what was wrong with its own.
+
+    Headers may differ in case and outer spaces.  A missing column is null.  ``n_unreadable``
+    counts a row's texts in number columns that are no numbers.
     """
-    doubles = {f.name for f in ledger.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    headers = {name.strip().lower(): name for name in reversed(ledger.columns)}
+    unreadable, columns = [F.lit(0)], []
+    for field in DEAL_LEDGER.fields:
+        own = F.col(f"`{headers[field.name]}`") if field.name in headers else F.lit(None)
+        typed = own.try_cast(field.dataType)
+        if field.name in NUMERIC_COLUMNS and field.name in headers and isinstance(ledger.schema[headers[field.name]].dataType, T.StringType):
+            unreadable.append(((F.trim(own) != "") & typed.isNull()).cast("int"))
+        columns.append(typed.alias(field.name))
+    names = [f.name for f in DEAL_LEDGER.fields]
+    total = sum((F.coalesce(u, F.lit(0)) for u in unreadable[1:]), unreadable[0])
+    return Layout(
+        ledger.select(*columns, total.alias("n_unreadable")), [c for c in REQUIRED_COLUMNS if c not in headers],
+        [c for c in REQUIRED_COLUMNS if headers.get(c, c) != c], [headers[c] for c in headers if c not in names],
+    )
+
+
+def _missing(c: str) -> F.Column:
+    return F.col(c).isNull() | F.isnan(c) if c in NUMERIC_COLUMNS else F.col(c).isNull()
+
+
+def file_profile(rows: DataFrame) -> DataFrame:
+    """Per-file counts behind the counting checks, from one aggregation pass over a declared layout's rows.
+
+    All are plain counts, so map-side partial aggregation shrinks each task's
+    output to one row per file before the shuffle, however many rows a file holds.
+    """
+    columns = [f.name for f in DEAL_LEDGER.fields]
     cat = F.col("revenue_category")
-    p = F.when(F.col("probability_per").isNotNull() & ~F.isnan("probability_per"), F.col("probability_per"))
-    padded = [F.col(c).isNotNull() & F.col(c).cast("string").rlike(r"(?U)^\s|\s\z") for c in LEDGER_TEXT_COLUMNS]
-    bad_number = [
-        (F.col(c) == F.lit(INF)) | (F.col(c) == F.lit(-INF)) | F.isnan(c) for c in NUMERIC_COLUMNS
-    ]
-    aggs = [
+    p = F.when(~_missing("probability_per"), F.col("probability_per"))
+    padded = [F.col(c).rlike(r"(?U)^\s|\s\z") for c in LEDGER_TEXT_COLUMNS]
+    bad_number = [F.abs(F.col(c)).isin(INF, float("nan")) for c in NUMERIC_COLUMNS]
+    total = lambda flags: F.sum(sum((F.coalesce(x.cast("int"), F.lit(0)) for x in flags), F.lit(0)))
+    g = rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        *[F.count_if(_missing(c, doubles)).alias(f"_miss_{i}") for i, c in enumerate(ledger.columns)],
-        *[F.count_if(~_missing(c, doubles if c in NUMERIC_COLUMNS else set())).alias(f"_has_{i}") for i, c in enumerate(REQUIRED_COLUMNS)],
+        *[F.count_if(_missing(c)).alias(f"_miss_{i}") for i, c in enumerate(columns)],
         F.count_if(cat.isNull() | ~cat.isin(*CATEGORY_LABELS)).alias("n_unknown"),
-        sum((F.count_if(x) for x in padded), F.lit(0)).alias("n_padded"),
-        sum((F.count_if(x) for x in bad_number), F.lit(0)).alias("n_bad_number"),
+        F.sum("n_unreadable").alias("n_unreadable"),
+        F.count_if(zero_row_flag() & (F.trim(cat) != ACTUALS_MARK)).alias("n_zero_rows"),
+        total(padded).alias("n_padded"),
+        total(bad_number).alias("n_bad_number"),
         F.count(p).alias("n_prob"),
         F.count_if((p >= 0) & (p <= 1)).alias("n_fraction"),
         F.count_if((p > 1) & (p <= 100)).alias("n_percent"),
         F.count_if((p < 0) | (p > 100)).alias("n_out_of_range"),
-        sum((F.count_if(is_finite(c) & (F.col(c) < 0)) for c in MONTH_COLUMNS), F.lit(0)).alias("n_negative"),
-    ]
-    g = ledger.groupBy("source_file").agg(*aggs)
-    over = [(F.lit(100.0) * F.col(f"_miss_{i}") / F.col("n_rows") > 20.0).cast("int") for i in range(len(ledger.columns))]
-    dead = [(F.col(f"_has_{i}") == 0).cast("int") for i in range(len(REQUIRED_COLUMNS))]
+        total([is_finite(c) & (F.col(c) < 0) for c in MONTH_COLUMNS]).alias("n_negative"),
+        total([is_finite(c) for c in MONTH_COLUMNS]).alias("n_amounts"),
+    )
+    missing = {c: F.col(f"_miss_{i}") for i, c in enumerate(columns)}
     scale = (
         F.when(F.col("n_prob") == 0, F.lit(None).cast("string"))
         .when(F.col("n_fraction") == F.col("n_prob"), F.lit("fraction"))
         .when(F.col("n_percent") == F.col("n_prob"), F.lit("percent"))
         .otherwise(F.lit("mixed"))
     )
+    named = lambda flags: F.array_compact(F.array(*[F.when(flag, F.lit(c)) for c, flag in flags.items()]))
     return g.select(
-        "source_file", "n_rows", sum(over, F.lit(0)).alias("n_null_flagged"), sum(dead, F.lit(0)).alias("n_dead"),
-        "n_unknown", "n_padded", "n_bad_number", "n_out_of_range", scale.alias("prob_scale"), "n_negative",
+        *[c for c in g.columns if not c.startswith("_miss_")], scale.alias("prob_scale"),
+        named({c: F.lit(100.0) * m / F.col("n_rows") > 20.0 for c, m in missing.items()}).alias("sparse"),
+        named({c: missing[c] == F.col("n_rows") for c in REQUIRED_COLUMNS}).alias("dead"),
     )
 
 
-def check_results(ledger: DataFrame) -> DataFrame:
-    """Every check as (source_file, check, column_name, value, status) rows.
-
-    Status is pass, warn or fail, or info for what isn't scored.  The thresholds are this engine's own choice:
-    any column more than 20% missing warns; dead
-    required columns fail; duplicates above 10% fail and above 0 warn; unknown
-    categories, padded text, infinities and probability out of range warn.
-
-    The number of rows is reported but not scored, since good files grow.  The counting checks come from one pass (``file_profile``); duplicates and
-    outliers need their own aggregations.  The three per-file results are
-    joined on the file and unpivoted, so the ledger is scanned three times in
-    all, not once per check.
-    """
-    present = sum(1 for c in REQUIRED_COLUMNS if c in ledger.columns)
-    dup = ledger.dropDuplicates().groupBy("source_file").agg(F.count(F.lit(1)).alias("n_distinct"))
-    out = dq_outliers(ledger).groupBy("source_file").agg(F.sum("n_outliers").alias("n_outliers"))
-    prof = file_profile(ledger).join(dup, "source_file").join(out, "source_file", "left")
+def _file_statistics(rows: DataFrame) -> DataFrame:
+    """Per file: statistics of each numeric column, how many amounts lie far out, and columns without spread."""
+    stats = written(dq_describe(rows), "file-statistics")
+    quartiles = stats.where(F.col("column_name") != "probability_per").select("source_file", "column_name", F.col("q25").alias("q1"), F.col("q75").alias("q3"))
+    far = _beyond_fences(rows, quartiles, 3.0).groupBy("source_file").agg(F.sum("n_outliers").alias("n_outliers"))
+    columns = [c for c in stats.columns if c != "source_file"]
+    per_file = stats.groupBy("source_file").agg(
+        F.sort_array(F.collect_list(F.struct(*columns))).alias("statistics"),
+        F.sort_array(F.collect_list(F.when(F.col("n") < 2, F.col("column_name")))).alias("thin"),
+        F.sort_array(F.collect_list(F.when((F.col("n") >= 2) & (F.col("min") == F.col("max")), F.col("column_name")))).alias("constant"),
+    )
+    return per_file.join(far, "source_file", "left")
 
-    def pwf(fail, warn=F.lit(False)):
-        return F.when(fail, F.lit("fail")).when(warn, F.lit("warn")).otherwise(F.lit("pass"))
 
-    def check(name, value, status, column=F.lit(None)):
-        return F.struct(
-            F.lit(name).alias("check"), column.cast("string").alias("column_name"), value.cast("double").alias("value"), status.alias("status")
-        )
+def file_checks(ledger: DataFrame, gate: float = 50.0) -> DataFrame:
+    """One row per file: its health score, counts of failed and doubtful checks, and all twenty ``checks``.
 
-    dup_rows = F.col("n_rows") - F.col("n_distinct")
-    dup_pct = F.lit(100.0) * dup_rows / F.col("n_rows")
-    n = F.col
+    Each check has a name, a value, a status (pass, warn or fail) and a detail
+    that names columns or holds statistics, category shares or sample rows as
+    JSON.  The thresholds are this engine's own choice.  The last check is the
+    score itself: 100 times the mean over the others, a warning counting half.
+    """
+    layout = declared_layout(ledger)
+    rows = layout.rows
+    distinct = rows.dropDuplicates().groupBy("source_file").agg(F.count(F.lit(1)).alias("n_distinct"))
+    shares = rows.groupBy("source_file", F.trim("revenue_category").alias("category")).agg(F.count(F.lit(1)).alias("rows")).groupBy("source_file").agg(
+        F.max("rows").alias("largest"), F.sort_array(F.collect_list(F.struct("rows", "category")), asc=False).alias("categories")
+    )
+    sample = dq_sample(rows.drop("n_unreadable"))
+    sample = sample.groupBy("source_file").agg(F.collect_list(F.struct(*[c for c in sample.columns if c != "source_file"])).alias("sample"))
+    prof = file_profile(rows)
+    typical = F.broadcast(prof.agg(F.percentile_approx("n_rows", 0.5).alias("typical")))
+    for more in (distinct, _file_statistics(rows), shares, sample):
+        prof = prof.join(more, "source_file", "left")
+    n, never = F.col, F.lit(False)
+
+    def check(name, value, fail=never, warn=never, detail=F.lit(None)):
+        status = F.when(fail, F.lit("fail")).when(warn, F.lit("warn")).otherwise(F.lit("pass"))
+        return F.struct(F.lit(name).alias("check"), value.cast("double").alias("value"), status.alias("status"), detail.cast("string").alias("detail"))
+
+    def listing(name, columns, **status):
+        found = F.array(*[F.lit(c) for c in columns]).cast("array<string>") if isinstance(columns, list) else F.col(columns)
+        return check(name, F.size(found), **{k: F.size(found) > 0 for k in status}, detail=F.array_join(found, ", "))
+
+    copies = n("n_rows") - n("n_distinct")
+    share = lambda part, whole: F.coalesce(F.try_divide(F.lit(100.0) * part, whole), F.lit(0.0))
     checks = F.array(
-        check("row_count", n("n_rows"), F.lit("info")),
-        check("required_columns", F.lit(present), pwf(F.lit(present < len(REQUIRED_COLUMNS)))),
-        check("nulls", n("n_null_flagged"), pwf(F.lit(False), n("n_null_flagged") > 0)),
-        check("duplicates", dup_pct, pwf(dup_pct > 10, dup_rows > 0)),
-        check("dead_columns", n("n_dead"), pwf(n("n_dead") > 0)),
-        check("unknown_categories", n("n_unknown"), pwf(F.lit(False), n("n_unknown") > 0)),
-        check("whitespace", n("n_padded"), pwf(F.lit(False), n("n_padded") > 0)),
-        check("infinities", n("n_bad_number"), pwf(F.lit(False), n("n_bad_number") > 0)),
-        check(
-            "probability_range", n("n_out_of_range"),
-            pwf(F.lit(False), (n("n_out_of_range") > 0) | (n("prob_scale") == "mixed")), n("prob_scale"),
-        ),
-        check("negatives", n("n_negative"), pwf(F.lit(False), F.lit(False))),
-        check("outliers", n("n_outliers"), pwf(F.lit(False), n("n_outliers") > 0)),
+        listing("shape", layout.other, warn=True),
+        listing("required_columns", layout.missing, fail=True),
+        listing("nulls", "sparse", warn=True),
+        check("types", n("n_unreadable"), fail=n("n_unreadable") > 0),
+        check("zero_rows", n("n_zero_rows"), warn=n("n_zero_rows") > 0),
+        check("category_share", share(n("largest"), n("n_rows")), warn=n("largest") > 0.9 * n("n_rows"), detail=F.to_json("categories")),
+        check("statistics", F.size("thin"), warn=F.size("thin") > 0, detail=F.to_json("statistics")),
+        check("sample", F.size("sample"), warn=n("n_rows") < 5, detail=F.to_json("sample")),
+        check("duplicates", share(copies, n("n_rows")), fail=copies > 0.1 * n("n_rows"), warn=copies > 0),
+        check("row_range", n("n_rows"), warn=(n("n_rows") < 0.1 * n("typical")) | (n("n_rows") > 10 * n("typical"))),
+        listing("column_names", layout.misspelt, warn=True),
+        check("negatives", n("n_negative"), warn=n("n_negative") > 0.1 * n("n_amounts")),
+        check("infinities", n("n_bad_number"), warn=n("n_bad_number") > 0),
+        check("probability_range", n("n_out_of_range"), warn=(n("n_out_of_range") > 0) | (n("prob_scale") == "mixed"), detail=n("prob_scale")),
+        check("unknown_categories", n("n_unknown"), warn=n("n_unknown") > 0),
+        check("whitespace", n("n_padded"), warn=n("n_padded") > 0),
+        listing("dead_columns", "dead", fail=True),
+        check("outliers", n("n_outliers"), warn=n("n_outliers") > 0),
+        listing("constant_columns", "constant", warn=True),
     )
-    return prof.select("source_file", F.inline(checks))
+    out = prof.join(typical, F.lit(True)).select("source_file", checks.alias("checks"))
+    having = lambda status: F.size(F.filter("checks", lambda c: c["status"] == status))
+    out = out.withColumns({"n_fail": having("fail"), "n_warn": having("warn"), "n_checks": F.size("checks") + 1})
+    score = F.lit(100.0) * (F.size("checks") - n("n_fail") - 0.5 * n("n_warn")) / F.size("checks")
+    out = out.withColumn("health_score", score).withColumn("may_run", n("health_score") >= gate)
+    return out.withColumn("checks", F.concat("checks", F.array(check("health_score", n("health_score"), fail=~n("may_run")))))
 
 
-def with_health_score(checks: DataFrame, gate: float = 50.0, root: str = "monthly_data/") -> DataFrame:
-    """Check rows with their file's vintage, health score, check counts and gate decision beside each row.
-
-    Window aggregates over the file's check rows, so the checks are computed
-    once and not joined back to a second copy of themselves.
-    """
+def quality_report(ledger: DataFrame, gate: float = 50.0, root: str = "monthly_data/") -> DataFrame:
+    """Every check of every file beside the file's vintage, health score and gate decision."""
     from revplan.operators.ledger import with_vintage
 
-    f = Window.partitionBy("source_file")
-    status = F.col("status")
-    pts = F.when(status == "pass", 1.0).when(status == "warn", 0.5).when(status == "fail", 0.0)
-    score = F.lit(100.0) * F.avg(pts).over(f)
-    out = with_vintage(checks, root).withColumns(
-        {
-            "health_score": score,
-            "n_checks": F.count(F.lit(1)).over(f),
-            "n_fail": F.count_if(status == "fail").over(f),
-            "n_warn": F.count_if(status == "warn").over(f),
-        }
+    return with_vintage(file_checks(ledger, gate), root).select(
+        "source_file", "vintage_year", "vintage_month", F.inline("checks"), "health_score", "n_checks", "n_fail", "n_warn", "may_run"
     )
-    return out.withColumn("may_run", F.col("health_score") >= gate)
 
 
 def dq_health_score(ledger: DataFrame, gate: float = 50.0, root: str = "monthly_data/") -> DataFrame:
-    """One 0-100 score per file: 100 · mean(pass 1, warn 0.5, fail 0) over the checks; ``may_run`` gates at ``gate``."""
+    """One 0-100 score per file and whether it may run: its score must reach ``gate``."""
     from revplan.operators.ledger import with_vintage
 
-    res = check_results(ledger)
-    pts = F.when(F.col("status") == "pass", 1.0).when(F.col("status") == "warn", 0.5).when(F.col("status") == "fail", 0.0)
-    g = res.groupBy("source_file").agg(
-        (F.lit(100.0) * F.avg(pts)).alias("health_score"),
-        F.count_if(F.col("status") == "fail").alias("n_fail"),
-        F.count_if(F.col("status") == "warn").alias("n_warn"),
-        F.count(F.lit(1)).alias("n_checks"),
+    return with_vintage(file_checks(ledger, gate), root).select(
+        "source_file", "vintage_year", "vintage_month", "health_score", "n_checks", "n_fail", "n_warn", "may_run"
     )
-    g = with_vintage(g, root)
-    return g.select("source_file", "vintage_year", "vintage_month", "health_score", "n_checks", "n_fail", "n_warn", (F.col("health_score") >= gate).alias("may_run"))
 
 
 def gate_files(ledger: DataFrame, scores: DataFrame) -> DataFrame:

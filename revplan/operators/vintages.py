@@ -11,18 +11,27 @@ depend on arrival order, and replaying a file changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revplan.functions.columns import ACTUALS_MARK, PIPELINE, REVENUE_CATEGORIES, SIGNED, UNSIGNED, finite, is_finite, nz, prob_percent
+from revplan.functions.columns import PIPELINE, REVENUE_CATEGORIES, SIGNED, UNSIGNED, finite, is_finite, nz, prob_percent
 from revplan.operators.ledger import VINTAGE, _rest_of_year, _year_to_date, canonical_category, distinct_rows, with_vintage
+from revplan.sources import snapshots
 from revplan.sources.tables import MONTH_COLUMNS
 
 ORDER = ["file_modified_at", "source_file"]
 
 
 def file_rows(ledger: DataFrame, root: str = "monthly_data/") -> DataFrame:
-    """Every file's distinct rows with vintage, canonical category and finite amounts."""
+    """Every file's distinct rows with vintage, canonical category and finite amounts.
+
+    Rows that have been through here stay as they are, so several tables can share them.
+    """
+    if "category" in ledger.columns:
+        return ledger
     df = distinct_rows(ledger)
     df = with_vintage(df, root).withColumn("category", canonical_category("revenue_category"))
     return df.withColumns({c: finite(c) for c in MONTH_COLUMNS})
@@ -99,4 +108,35 @@ def upsert_forecasts(ledger: DataFrame, root: str = "monthly_data/") -> DataFram
     return out.select("year", "month", "identifier", "analyst_forecast", "source_file")
 
 
-__all__ = ["ACTUALS_MARK", "ingest_vintages", "upsert_features", "upsert_forecasts"]
+@dataclass(frozen=True)
+class VintageTable:
+    """A stored table with one row per key, kept current file by file."""
+
+    name: str
+    rows: Callable[[DataFrame, str], DataFrame]
+    keys: list[str]
+    part: list[str]
+    columns: list[str]
+
+    def apply(self, spark: SparkSession, tables_dir: str, ledger: DataFrame, root: str = "monthly_data/") -> None:
+        """Update or insert the rows of the ledger's files; only the vintages that they hold are written."""
+        rows = self.rows(ledger, root).filter(F.col(self.part[0]).isNotNull())
+        snapshots.upsert(spark, f"{tables_dir}/{self.name}", latest_per_key(rows, self.keys), self.keys, ORDER, self.part)
+
+    def read(self, spark: SparkSession, tables_dir: str) -> DataFrame:
+        return snapshots.read_current(spark, f"{tables_dir}/{self.name}").select(self.columns)
+
+
+CLIENTS = VintageTable(
+    "vintage_clients", client_file_totals, ["client_code", *VINTAGE], VINTAGE,
+    ["client_code", *VINTAGE, "signed", "unsigned", "pipeline", "source_file"],
+)
+FEATURES = VintageTable(
+    "vintage_features", vintage_feature_rows, VINTAGE, VINTAGE,
+    [*VINTAGE, "signed", "unsigned", "pipeline", "actuals_ytd", "prob_pct", "source_file"],
+)
+FORECASTS = VintageTable(
+    "published_forecasts", analyst_forecast_rows, ["year", "month", "identifier"], ["year", "month"],
+    ["year", "month", "identifier", "analyst_forecast", "source_file"],
+)
+TABLES = [CLIENTS, FEATURES, FORECASTS]

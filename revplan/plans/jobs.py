@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, data_dir)``, reads the tables it needs with
 their declared schemas and returns the result DataFrame lazily; nothing is
-collected.  Parameters take their documented defaults.
+collected.  Jobs that keep stored tables write them before they return.  Parameters take their documented defaults.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ from revplan.operators import actuals as _actuals
 from revplan.operators import vintages as _vintages
 from revplan.operators import explain as _explain
 from revplan.plans import production as _production
-from revplan.session import shared_dir
-from revplan.sources import landing, registry, snapshots
+from revplan.session import lasting_dir
+from revplan.sources import landing, registry
 from revplan.sources.tables import read_table
+from revplan.streaming import ingest
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -463,22 +464,31 @@ def closed_actuals_monthly(spark, data_dir):
     return _actuals.closed_actuals_monthly(_t(spark, data_dir, "closed_actuals"))
 
 
+def _ledger_tables(spark, data_dir, name):
+    """Where the tables fed from this ledger are kept; every call finds them again."""
+    return lasting_dir(spark, name, f"{data_dir.rstrip('/')}/deal_ledger.parquet")
+
+
 def ingest_vintages(spark, data_dir):
-    return _vintages.ingest_vintages(_t(spark, data_dir, "deal_ledger"))
+    """Take in the ledger files that landed since the last call and return the stored client rows."""
+    tables = _ledger_tables(spark, data_dir, "ingest")
+    stream = ingest.table_stream(spark, f"{data_dir.rstrip('/')}/deal_ledger.parquet")
+    ingest.run_ingest(spark, stream, tables, gate=None, root="monthly_data/")
+    return _vintages.CLIENTS.read(spark, tables)
 
 
 def upsert_features(spark, data_dir):
-    """Apply all files to a stored feature table, publish its next snapshot and return it."""
-    table = shared_dir(spark, "vintage-features")
-    snapshots.upsert(spark, table, _vintages.upsert_features(_t(spark, data_dir, "deal_ledger")), ["vintage_year", "vintage_month"])
-    return snapshots.read_current(spark, table)
+    """Apply all files to the stored feature table and return it."""
+    tables = _ledger_tables(spark, data_dir, "tables")
+    _vintages.FEATURES.apply(spark, tables, _t(spark, data_dir, "deal_ledger"))
+    return _vintages.FEATURES.read(spark, tables)
 
 
 def upsert_forecasts(spark, data_dir):
-    """Apply all files to a stored table of analyst forecasts, publish its next snapshot and return it."""
-    table = shared_dir(spark, "published-forecasts")
-    snapshots.upsert(spark, table, _vintages.upsert_forecasts(_t(spark, data_dir, "deal_ledger")), ["year", "month", "identifier"])
-    return snapshots.read_current(spark, table)
+    """Apply all files to the stored table of analyst forecasts and return it."""
+    tables = _ledger_tables(spark, data_dir, "tables")
+    _vintages.FORECASTS.apply(spark, tables, _t(spark, data_dir, "deal_ledger"))
+    return _vintages.FORECASTS.read(spark, tables)
 
 
 # --- explanations ----------------------------------------------------------------------------------
@@ -542,7 +552,7 @@ def forecast_briefing(spark, data_dir):
 
 
 def vintage_quality_report(spark, data_dir):
-    return _production.vintage_quality_report(_t(spark, data_dir, "deal_ledger"))
+    return _production.vintage_quality_report(spark.read.parquet(f"{data_dir.rstrip('/')}/deal_ledger.parquet"))
 
 
 def vintage_features(spark, data_dir):

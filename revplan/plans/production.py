@@ -41,44 +41,49 @@ Z95 = 1.959964
 
 
 def vintage_quality_report(ledger_df: DataFrame, gate: float = 50.0) -> DataFrame:
-    """Every check result of every file beside the file's health score and gate decision."""
-    return quality.with_health_score(quality.check_results(ledger_df), gate)
+    """The twenty checks of every file beside its health score and gate decision; the ledger may be as delivered."""
+    return quality.quality_report(ledger_df, gate)
 
 
 # --- vintage feature row -------------------------------------------------------------------------
 
 
-def closed_monthly_totals(closed: DataFrame) -> DataFrame:
-    """Enterprise closed revenue per month: (t, year, month, revenue) with t = year·12 + month."""
-    from revplan.operators.actuals import closed_actuals_monthly
+def vintage_history(vint: DataFrame, closed: DataFrame) -> DataFrame:
+    """Closed revenue before each vintage, as it was booked when the vintage's file landed.
 
-    m = closed_actuals_monthly(closed).groupBy("fiscal_year", "fiscal_month").agg(F.sum("actual").alias("revenue"))
-    return m.select(
-        month_index("fiscal_year", "fiscal_month").alias("t"), F.col("fiscal_year").alias("year"), F.col("fiscal_month").alias("month"), "revenue"
+    ``vint`` has vintage_year, vintage_month and the file's landing time.  Every
+    posting is put behind the files that landed before it, and summed per month
+    and that place: two small numbers, whatever the number of postings.  A
+    vintage then adds up what lies before its own file.
+    """
+    files = F.broadcast(vint.agg(F.sort_array(F.collect_set("file_modified_at")).alias("landed")))
+    postings = closed.dropDuplicates(["posting_id"]).join(files, F.lit(True))
+    booked = postings.groupBy(
+        month_index("fiscal_year", "fiscal_month").alias("t"), F.size(F.filter("landed", lambda c: c < F.col("posted_at"))).alias("behind")
+    ).agg(F.sum("amount").alias("amount"))
+    v = vint.join(files, F.lit(True)).select(
+        *vintages.VINTAGE, (F.array_position("landed", F.col("file_modified_at")) - 1).alias("place"), month_index(*vintages.VINTAGE).alias("t0")
     )
-
-
-def vintage_history(vint: DataFrame, totals: DataFrame, back: int = 24) -> DataFrame:
-    """History of closed revenue before each vintage, by an equi-join on month offsets 1..``back``."""
-    v = vint.select("vintage_year", "vintage_month").distinct().withColumn("t0", month_index("vintage_year", "vintage_month"))
-    v = v.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(back))))
-    j = v.join(totals.select("t", "revenue"), F.col("t0") - F.col("k") == F.col("t"), "left")
-    x = F.col("revenue")
-    k = F.col("k")
+    # Two full calendar years lie at most 35 months back.
+    v = v.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(35))))
+    known = (F.col("t0") - F.col("k") == F.col("t")) & (F.col("behind") <= F.col("place"))
+    months = v.join(booked, known, "left").groupBy(*vintages.VINTAGE, "t0", "k").agg(F.sum("amount").alias("revenue"))
+    x, k = F.col("revenue"), F.col("k")
 
     def at(n):
         return F.max(F.when(k == n, x))
 
-    g = j.groupBy("vintage_year", "vintage_month").agg(
+    def year_before(n):
+        return F.sum(F.when((k >= F.col("vintage_month") + 12 * (n - 1)) & (k < F.col("vintage_month") + 12 * n), x))
+
+    g = months.groupBy(*vintages.VINTAGE).agg(
         at(1).alias("lm1"), at(2).alias("lm2"), at(3).alias("lm3"), at(12).alias("ly1cm"), at(24).alias("ly2cm"),
         F.coalesce(F.sum(F.when(k < F.col("vintage_month"), x)), F.lit(0.0)).alias("ytd_closed"),
         F.stddev_samp(F.when(k <= 3, x)).alias("std_3"),
         F.stddev_samp(F.when(k <= 6, x)).alias("std_6"),
         F.regr_slope(F.when(k <= 6, x), (F.col("t0") - k).cast("double")).alias("slope_6"),
+        year_before(1).alias("ly1"), year_before(2).alias("ly2"),
     )
-    years = totals.groupBy("year").agg(F.sum("revenue").alias("yt"))
-    g = g.join(years.select((F.col("year") + 1).alias("vintage_year"), F.col("yt").alias("ly1")), "vintage_year", "left")
-    g = g.join(years.select((F.col("year") + 2).alias("vintage_year"), F.col("yt").alias("ly2")), "vintage_year", "left")
     return g.withColumns(
         {
             "delta_1": F.col("lm1") - F.col("lm2"),
@@ -90,7 +95,10 @@ def vintage_history(vint: DataFrame, totals: DataFrame, back: int = 24) -> DataF
 
 
 def vintage_features(ledger_df: DataFrame, closed: DataFrame, root: str = "monthly_data/") -> DataFrame:
-    """One stored feature row per refined vintage: amounts, mix, probability, year-end projection, history, keys."""
+    """One stored feature row per refined vintage: amounts, mix, probability, year-end projection, history, keys.
+
+    History is what finance had booked when the vintage's file landed, so later postings change no feature.
+    """
     kept = ledger.kept_revenue_rows(ledger_df, root)
     cat = F.col("category")
     rest = ledger._rest_of_year()
@@ -121,8 +129,8 @@ def vintage_features(ledger_df: DataFrame, closed: DataFrame, root: str = "month
             "period_start": F.make_date("vintage_year", "vintage_month", F.lit(1)),
         }
     )
-    hist = vintage_history(g, closed_monthly_totals(closed))
-    return g.join(hist, ["vintage_year", "vintage_month"], "left")
+    files = vintages.with_file_times(g.select(*vintages.VINTAGE, "source_file"), ledger_df)
+    return g.join(vintage_history(files, closed), vintages.VINTAGE, "left")
 
 
 # --- bundles fitted on Spark-prepared inputs ------------------------------------------------------

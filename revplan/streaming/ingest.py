@@ -56,11 +56,13 @@ def ledger_stream(spark: SparkSession, landing_root: str, pattern: str = "*.csv"
 
 
 def table_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Streaming DataFrame over a folder of ledger rows in Parquet, which name their source file and its time.
+    """Streaming DataFrame over a Parquet file or folder of ledger rows, which name their source file and its time.
 
     All rows of a source file must arrive together, so files aren't split into several triggers.
     """
-    stream = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    # A single file can be streamed only by a pattern, which this is with its braces.
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{folder}/{{{name}}}")
     return conform(stream, DEAL_LEDGER, "deal_ledger")
 
 
@@ -70,21 +72,19 @@ def _quote(text: str) -> str:
 
 def apply_batch(spark: SparkSession, batch: DataFrame, tables_dir: str, gate: float | None = 50.0, root: str = "") -> None:
     """Check, gate, transform and merge one batch of landed files into the stored tables."""
-    batch = conform(batch, DEAL_LEDGER, "deal_ledger").persist()
+    # A stream plans without adaptive execution; the work on a batch is ordinary and fares better with it.
+    batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+    batch = conform(batch, DEAL_LEDGER, "deal_ledger")
+    snapshots.upsert(spark, f"{tables_dir}/quality", quality.dq_health_score(batch, root=root), ["source_file"], part=VINTAGE)
+    if gate is not None:
+        scores = snapshots.read_current(spark, f"{tables_dir}/quality")
+        batch = quality.gate_files(batch, scores.withColumn("may_run", F.col("health_score") >= gate))
+    rows = vintages.file_rows(batch, root).persist()
     try:
-        scores = quality.dq_health_score(batch, root=root)
-        snapshots.upsert(spark, os.path.join(tables_dir, "quality"), scores, ["source_file"])
-        if gate is not None:
-            batch = quality.gate_files(batch, scores.withColumn("may_run", F.col("health_score") >= gate))
-        clients = vintages.latest_per_key(vintages.client_file_totals(batch, root), ["client_code", *VINTAGE])
-        snapshots.upsert(spark, os.path.join(tables_dir, "vintage_clients"), clients, ["client_code", *VINTAGE], vintages.ORDER)
-        feats = vintages.latest_per_key(vintages.vintage_feature_rows(batch, root), VINTAGE)
-        snapshots.upsert(spark, os.path.join(tables_dir, "vintage_features"), feats, VINTAGE, vintages.ORDER)
-        fc = vintages.analyst_forecast_rows(batch, root)
-        fc = vintages.latest_per_key(fc, ["year", "month", "identifier"])
-        snapshots.upsert(spark, os.path.join(tables_dir, "published_forecasts"), fc, ["year", "month", "identifier"], vintages.ORDER)
+        for table in vintages.TABLES:
+            table.apply(spark, tables_dir, rows, root)
     finally:
-        batch.unpersist()
+        rows.unpersist()
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, tables_dir: str, checkpoint: str | None = None, gate: float | None = 50.0, root: str = ""):
@@ -96,7 +96,7 @@ def run_ingest(spark: SparkSession, stream: DataFrame, tables_dir: str, checkpoi
     """
     q = (
         stream.writeStream.foreachBatch(lambda df, epoch: apply_batch(spark, df, tables_dir, gate, root))
-        .option("checkpointLocation", checkpoint or os.path.join(tables_dir, "_ingest_checkpoint"))
+        .option("checkpointLocation", checkpoint or f"{tables_dir}/_ingest_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
@@ -105,4 +105,4 @@ def run_ingest(spark: SparkSession, stream: DataFrame, tables_dir: str, checkpoi
 
 
 def stored_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
-    return snapshots.read_current(spark, os.path.join(tables_dir, name))
+    return snapshots.read_current(spark, f"{tables_dir}/{name}")

@@ -111,7 +111,7 @@ def test_ridge_solves_augmented_least_squares():
 
 def test_quality_counts_match_brute_force(spark, odd_dir):
     led = read_table(spark, odd_dir, "deal_ledger")
-    got = quality.check_results(led).toPandas()
+    got = quality.quality_report(led).toPandas()
     got = got.pivot(index="source_file", columns="check", values="value")
     raw = pd.read_parquet(os.path.join(odd_dir, "deal_ledger.parquet"))
     for f, g in raw.groupby("source_file", dropna=False):
@@ -120,7 +120,7 @@ def test_quality_counts_match_brute_force(spark, odd_dir):
         unknown = int((~g["revenue_category"].isin(CATEGORY_LABELS)).sum())
         dup_pct = 100.0 * (len(g) - len(g.drop_duplicates())) / len(g)
         row = got.loc[f]
-        assert row["row_count"] == len(g)
+        assert row["row_range"] == len(g)
         assert row["negatives"] == negatives
         assert row["unknown_categories"] == unknown
         assert row["duplicates"] == pytest.approx(dup_pct)

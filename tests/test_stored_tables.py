@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revplan.operators import forecast, impute, series, vintages
+from revplan.plans import production
 from revplan.sources import snapshots
 from revplan.sources.tables import read_table
 from revplan.streaming import ingest
@@ -28,18 +29,74 @@ def test_a_file_counts_whole_at_its_latest_time(spark, odd_dir):
     assert list(plain[0]) == pytest.approx(list(mixed[0]))
 
 
-def test_snapshots_replay_and_repeated_keys(spark, tmp_path):
+def contents(spark, table):
+    return sorted(map(tuple, snapshots.read_current(spark, table).collect()))
+
+
+def test_upserts_replay_and_reject_repeated_keys(spark, tmp_path):
     table = os.path.join(tmp_path, "table")
-    rows = lambda *r: spark.createDataFrame(r, "k int, v string")
+    rows = lambda *r: spark.createDataFrame(r, "year int, k int, v string")
+    apply = lambda *r: snapshots.upsert(spark, table, rows(*r), ["year", "k"], part=["year"])
     assert snapshots.read_current(spark, table) is None
-    snapshots.upsert(spark, table, rows((1, "a"), (2, "b")), ["k"])
+    apply((2024, 1, "a"), (2024, 2, "b"), (2025, 1, "c"))
+    before = snapshots.current_version(snapshots.Storage(spark, table))[2]
     for _ in range(2):  # applying a batch again changes nothing
-        snapshots.upsert(spark, table, rows((2, "c"), (3, "d")), ["k"])
-        assert sorted(map(tuple, snapshots.read_current(spark, table).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+        apply((2024, 2, "B"), (2026, 3, "d"))
+        assert contents(spark, table) == [(2024, 1, "a"), (2024, 2, "B"), (2025, 1, "c"), (2026, 3, "d")]
+    after = snapshots.current_version(snapshots.Storage(spark, table))[2]
+    # A year that the batch doesn't touch is not written again.
+    assert [p for p in before if after[p] == before[p]] == [f"{snapshots.PART}=2025"]
     with pytest.raises(snapshots.DuplicateKeyError):
-        snapshots.upsert(spark, table, rows((4, "x"), (4, "y")), ["k"])
-    os.makedirs(os.path.join(table, "snapshot-999999999999"))  # a write that never finished
-    assert snapshots.read_current(spark, table).count() == 3
+        apply((2027, 4, "x"), (2027, 4, "y"))
+    apply()
+    assert len(contents(spark, table)) == 4
+
+
+def test_a_failed_write_leaves_no_trace(spark, tmp_path):
+    table = os.path.join(tmp_path, "table")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    for stored in (None, 2):  # before the first write, and after one
+        with pytest.raises(Exception, match="made to fail"):
+            snapshots.upsert(spark, table, rows.withColumn("v", F.expr("if(k = 2, raise_error('made to fail'), v)")), ["k"])
+        current = snapshots.read_current(spark, table)
+        assert stored == (None if current is None else current.count())
+        assert len(snapshots.Storage(spark, table).names("data")) == (0 if stored is None else 1)
+        snapshots.upsert(spark, table, rows, ["k"])
+        assert contents(spark, table) == [(1, "a"), (2, "b")]
+
+
+def test_a_version_number_is_taken_once(spark, tmp_path):
+    storage = snapshots.Storage(spark, str(tmp_path))
+    assert [storage.create("versions/1.json", text) for text in ("first", "second")] == [True, False]
+    assert storage.text("versions/1.json") == "first" and storage.names("") == ["versions"]
+
+
+def test_writers_at_the_same_time_both_count(spark, tmp_path):
+    table = os.path.join(tmp_path, "table")
+    number = lambda current: spark.range(2).select(F.lit(0 if current is None else current.count()).alias("n"), "id")
+    snapshots.append(spark, table, number)
+    others = []
+
+    def make(current):
+        if not others:  # another writer gets in first
+            others.append(snapshots.append(spark, table, number))
+        return number(current)
+
+    assert {r.n for r in snapshots.append(spark, table, make).collect()} == {4}
+    assert [r[0] for r in contents(spark, table)] == [0, 0, 2, 2, 4, 4]
+
+
+def test_history_is_what_was_booked_when_the_file_landed(spark, odd_dir):
+    ledger, closed = read_table(spark, odd_dir, "deal_ledger"), read_table(spark, odd_dir, "closed_actuals")
+    landed = dt.datetime(2025, 6, 3)
+    ledger = ledger.where("source_file like '%/2025/Jun/%' and source_file not like '%v2%'").withColumn("file_modified_at", F.lit(landed).cast("timestamp_ntz"))
+    posting = lambda i, year, month, amount, day: (i, "C1", "unit", year, month, amount, "ledger", day)
+    rows = [posting(1, 2025, 5, 10.0, landed), posting(1, 2025, 5, 10.0, landed), posting(2, 2025, 5, 5.0, dt.datetime(2025, 6, 4)),
+            posting(3, 2025, 4, 7.0, dt.datetime(2025, 5, 2)), posting(4, 2024, 5, 3.0, dt.datetime(2024, 6, 2)), posting(5, 2023, 1, 2.0, dt.datetime(2023, 2, 2)),
+            posting(6, 2025, 6, 99.0, dt.datetime(2025, 6, 1))]
+    booked = spark.createDataFrame(rows, closed.schema)
+    r = production.vintage_features(ledger, booked).first()
+    assert (r.lm1, r.lm2, r.lm3, r.ly1cm, r.ytd_closed, r.ly1, r.ly2, r.delta_1) == (10.0, 7.0, None, None, 17.0, 3.0, 2.0, 3.0)
 
 
 def test_nothing_follows_december(spark, small_dir):
