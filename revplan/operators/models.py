@@ -135,10 +135,10 @@ def _mix(family, ratio):
 def _grid_fits(X, y, entries, folds):
     """Full-data fit of every entry and its fit on every fold, each fold fitted from scratch."""
     if all(family == "ridge" for _, family, _, _ in entries):
-        full = [linear.ridge_fit(X, y, a) for _, _, a, _ in entries]
-        return full, [[linear.ridge_fit(X[tr], y[tr], a) for tr, _ in folds] for _, _, a, _ in entries]
+        exact = lambda rows, a: (*linear.ridge_fit(X[rows], y[rows], a), True)
+        return [exact(slice(None), a) for _, _, a, _ in entries], [[exact(tr, a) for tr, _ in folds] for _, _, a, _ in entries]
     rows = [np.arange(len(y))] + [tr for tr, _ in folds]
-    flat = linear.enet_fit_many([(X[r], y[r], a, _mix(f, ratio), None) for _, f, a, ratio in entries for r in rows])
+    flat = linear.enet_fit_many([(X[r], y[r], a, _mix(f, ratio)) for _, f, a, ratio in entries for r in rows])
     m = len(rows)
     per_entry = [flat[i * m:(i + 1) * m] for i in range(len(entries))]
     return [fits[0] for fits in per_entry], [fits[1:] for fits in per_entry]
@@ -153,8 +153,8 @@ def _search_group(features, grid):
         folds = loo_or_expanding(len(y))
         full, fold_fits = _grid_fits(X, y, entries, folds)
         rows = []
-        for (order, family, a, ratio), (c, b), fits in zip(entries, full, fold_fits):
-            maes = [float(np.mean(np.abs(y[te] - (cf + X[te] @ bf)))) for (_, te), (cf, bf) in zip(folds, fits)]
+        for (order, family, a, ratio), (c, b, reached), fits in zip(entries, full, fold_fits):
+            maes = [float(np.mean(np.abs(y[te] - (cf + X[te] @ bf)))) for (_, te), (cf, bf, _) in zip(folds, fits)]
             pred = c + X @ b
             err = y - pred
             nz = y != 0
@@ -165,7 +165,7 @@ def _search_group(features, grid):
                     "n_folds": len(folds), "cv_mae": float(np.mean(maes)) if maes else None,
                     "train_mae": float(np.mean(np.abs(err))), "train_rmse": float(np.sqrt(np.mean(err**2))),
                     "train_mape": mape, "train_r2": linear.r2_score(y, pred),
-                    "intercept": c, "coefficients": b.tolist(),
+                    "intercept": c, "coefficients": b.tolist(), "converged": reached and all(f[2] for f in fits),
                 }
             )
         return pd.DataFrame(rows)
@@ -185,7 +185,7 @@ def with_search_blocks(train: DataFrame, grid) -> DataFrame:
 
 SEARCH_SCHEMA = (
     "series_id bigint, grid_order int, family string, alpha double, l1_ratio double, n_folds int, cv_mae double, "
-    "train_mae double, train_rmse double, train_mape double, train_r2 double, intercept double, coefficients array<double>"
+    "train_mae double, train_rmse double, train_mape double, train_r2 double, intercept double, coefficients array<double>, converged boolean"
 )
 
 
@@ -193,7 +193,8 @@ def model_search(ms: DataFrame, inputs=INPUTS, train: DataFrame | None = None) -
     """Leaderboard of ridge, lasso and elastic-net candidates per series under leave-one-out validation.
 
     Inputs are robust-scaled.  Lowest mean fold MAE wins within each family and
-    overall, ties going to the earlier grid entry.
+    overall, ties going to the earlier grid entry.  ``converged`` says whether
+    all fits of a candidate reached the solver's tolerance; those that didn't rank last.
     """
     from pyspark.sql import Window
 
@@ -202,8 +203,8 @@ def model_search(ms: DataFrame, inputs=INPUTS, train: DataFrame | None = None) -
     train = train.select("series_id", "year", "month_num", "actual_revenue", *inputs)
     grid = search_grid()
     board = with_search_blocks(train, grid).groupBy("series_id", "_block").applyInPandas(_search_group(list(inputs), grid), SEARCH_SCHEMA)
-    fam = Window.partitionBy("series_id", "family").orderBy(F.col("cv_mae").asc_nulls_last(), "grid_order")
-    allw = Window.partitionBy("series_id").orderBy(F.col("cv_mae").asc_nulls_last(), "grid_order")
+    fam = Window.partitionBy("series_id", "family").orderBy(F.desc("converged"), F.col("cv_mae").asc_nulls_last(), "grid_order")
+    allw = Window.partitionBy("series_id").orderBy(F.desc("converged"), F.col("cv_mae").asc_nulls_last(), "grid_order")
     board = board.withColumns({"family_rank": F.row_number().over(fam), "overall_rank": F.row_number().over(allw)})
     return board.withColumns({"is_family_best": F.col("family_rank") == 1, "is_winner": F.col("overall_rank") == 1})
 

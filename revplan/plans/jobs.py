@@ -560,9 +560,10 @@ def vintage_features(spark, data_dir):
 
 
 def train_and_register(spark, data_dir):
-    return _production.train_and_register(
-        _t(spark, data_dir, "monthly_series"), _t(spark, data_dir, "model_config"), _t(spark, data_dir, "model_registry")
-    )
+    """Train a model for every series, store it in the kept registry as a new version and return the new versions."""
+    fitted = _production.train_models(_t(spark, data_dir, "monthly_series"), _t(spark, data_dir, "model_config"))
+    table = lasting_dir(spark, "models", f"{data_dir.rstrip('/')}/model_registry.parquet")
+    return registry.store_models(spark, table, fitted, _t(spark, data_dir, "model_registry"))
 
 
 def recursive_forecast_publish(spark, data_dir):
@@ -594,5 +595,5 @@ def explanation_report(spark, data_dir):
 def monthly_production_run(spark, data_dir):
     return _production.monthly_production_run(
         _t(spark, data_dir, "landing_files"), _t(spark, data_dir, "deal_ledger"), _t(spark, data_dir, "monthly_series"),
-        _t(spark, data_dir, "model_registry"), _t(spark, data_dir, "model_config"),
+        _t(spark, data_dir, "model_registry"), _t(spark, data_dir, "model_config"), _ledger_tables(spark, data_dir, "tables"),
     )

@@ -2,8 +2,7 @@
 
 * ``vintage_quality_report`` — every check on every landed file, with its score;
 * ``vintage_features`` — the stored feature row of each refined vintage;
-* ``train_and_register`` — select inputs, fit a tuned ridge per series, emit
-  new registry versions;
+* ``train_models`` — select inputs and fit a tuned ridge per series, for the registry;
 * ``recursive_forecast_publish`` — recursive monthly path, year-end and the
   published yearly row per series;
 * ``model_search_backtest`` — impute, engineer, screen, grid-search and
@@ -30,7 +29,7 @@ from revplan.functions.columns import month_index, nz, prob_percent
 from revplan.operators import evaluate, explain, features, forecast, impute, ledger, models, quality, selection, series, vintages
 from revplan.operators.scaling import fill_with_medians, long_inputs, training_medians
 from revplan.session import ensure_checkpoint_dir, ship_by_value
-from revplan.sources import landing, registry
+from revplan.sources import landing, registry, snapshots
 
 ship_by_value(sys.modules["revplan"])
 
@@ -212,13 +211,13 @@ def registry_feature_frame(ms: DataFrame) -> DataFrame:
     return v.select("series_id", "segment", "year", "month_num", "actual_revenue", *[F.col("values")[c].alias(c) for c in REGISTRY_CANDIDATES])
 
 
-def train_and_register(ms: DataFrame, config: DataFrame, reg: DataFrame, created_at=None) -> DataFrame:
-    """New registry versions: inputs screened by null rate and correlation, ridge tuned by expanding folds.
+def train_models(ms: DataFrame, config: DataFrame) -> DataFrame:
+    """A bundle per series, ready to register: inputs screened by null rate and correlation, ridge tuned by expanding folds.
 
     The run settings in force give the last training year and the test year;
     training rows are months up to that year with a target.  The one-row
     settings table is joined, not collected.  A series without enough rows or
-    inputs gets a version with algorithm ``run_rate``.
+    inputs gets a model with algorithm ``run_rate``.
     """
     settings = registry.current_run_settings(config).select(F.col("trained_year").alias("_ty"), F.col("test_year").alias("_tsy"))
     feats = registry_feature_frame(ms).join(F.broadcast(settings), F.lit(True))
@@ -235,34 +234,43 @@ def train_and_register(ms: DataFrame, config: DataFrame, reg: DataFrame, created
         "alpha": F.lit(0.0), "intercept": F.lit(0.0), "features": F.array(F.lit("signed_per_month")), "coefficients": F.array(F.lit(1.0)),
         "medians": F.array("_rate"), "centers": F.array(F.lit(0.0)), "scales": F.array(F.lit(1.0)),
     }
-    fitted = every.join(bundles, "series_id", "left").select(
+    return every.join(bundles, "series_id", "left").select(
         F.concat(F.lit("revenue_ridge_"), F.col("series_id").cast("string")).alias("model_name"),
         "series_id", F.when(F.col("alpha").isNull(), "run_rate").otherwise("ridge").alias("algorithm"), F.lit(None).cast("double").alias("l1_ratio"),
         *[F.coalesce(F.col(c), v).alias(c) for c, v in plain.items()],
         F.coalesce("metrics", F.struct(*[F.lit(None).cast("double").alias(c) for c in ("mae", "rmse", "mape", "r2")])).alias("metrics"),
         F.col("_ty").alias("trained_year"), F.col("_tsy").alias("test_year"), F.lit("READY").alias("status"),
     )
-    return registry.register_models(reg, fitted, created_at)
-
 
 # --- recursive forecast and publication ---------------------------------------------------------------
 
 
+def run_rate_errors(ms: DataFrame) -> DataFrame:
+    """Each series' latest segment and the root mean square error of its run rate."""
+    rows = series.series_rows(ms).withColumn("miss", F.col("actual_revenue") - series.stand_in_forecast())
+    return rows.groupBy("series_id").agg(
+        F.max_by("segment", F.struct("year", "month_num")).alias("segment"), F.sqrt(F.avg(F.col("miss") * F.col("miss"))).alias("run_rate_rmse")
+    )
+
+
 def recursive_forecast_publish(ms: DataFrame, reg: DataFrame, year: int = 2026, month: int | None = None) -> DataFrame:
-    """Yearly published row per series model, with the monthly recursive path as an array of structs."""
+    """Yearly published row per series, with the monthly recursive path as an array of structs.
+
+    A series without a usable model is forecast by its run rate, under the name ``run_rate_<series>``.
+    """
     bundles = registry.scoring_bundles(reg)
-    path = forecast.forecast_recursive(ms, bundles, year, month)
+    path = forecast.forecast_recursive(ms, bundles, year, month, every_series=True)
+    path = path.withColumn("model_name", F.coalesce("model_name", F.concat(F.lit("run_rate_"), F.col("series_id").cast("string"))))
     ye = forecast.year_end_from_path(path, ms)
     detail = path.groupBy("model_name", "series_id", "year", "sitting_month").agg(
         F.sort_array(F.collect_list(F.struct("target_month", "predicted", "actual"))).alias("monthly")
     )
-    seg = series.series_rows(ms).select("series_id", "segment").distinct()
     rmse = bundles.select("model_name", F.col("metrics.rmse").alias("rmse"))
-    out = ye.join(detail, ["model_name", "series_id", "year", "sitting_month"]).join(seg, "series_id", "left").join(rmse, "model_name", "left")
+    out = ye.join(detail, ["model_name", "series_id", "year", "sitting_month"]).join(run_rate_errors(ms), "series_id", "left").join(rmse, "model_name", "left")
     return out.select(
         "year", F.col("sitting_month").alias("month"), F.col("model_name").alias("identifier"), "series_id", "segment",
         "ytd_actual", "predicted_rest", F.col("year_end").alias("absolute_model_forecast"),
-        (F.lit(Z95) * F.col("rmse") * F.sqrt(F.col("n_steps").cast("double"))).alias("margin_of_error"),
+        (F.lit(Z95) * F.coalesce("rmse", "run_rate_rmse") * F.sqrt(F.col("n_steps").cast("double"))).alias("margin_of_error"),
         F.to_json("monthly").alias("feature_set"), "monthly",
     )
 
@@ -347,7 +355,7 @@ def model_search_backtest(ms: DataFrame, test_year: int = 2025) -> DataFrame:
     schema = models.SEARCH_SCHEMA + ", features array<string>"
     grid = models.search_grid()
     board = models.with_search_blocks(ztrain, grid).groupBy("series_id", "_block").applyInPandas(_masked_search_group(cand, grid), schema)
-    w = Window.partitionBy("series_id").orderBy(F.col("cv_mae").asc_nulls_last(), "grid_order")
+    w = Window.partitionBy("series_id").orderBy(F.desc("converged"), F.col("cv_mae").asc_nulls_last(), "grid_order")
     best = board.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select("series_id", "family", "alpha", "l1_ratio", "intercept", "features", "coefficients")
     hz = horizon_rows(feats, test_year)
     hz = scaled_by(train, hz, cand)
@@ -437,21 +445,21 @@ def unit_year_ends(ms: DataFrame, reg: DataFrame, sitting: DataFrame) -> DataFra
     """
     bundles = registry.scoring_bundles(reg)
     ye = forecast.year_end_from_path(forecast.forecast_recursive(ms, bundles, sitting=sitting, every_series=True), ms)
-    rows = series.series_rows(ms).withColumn("miss", F.col("actual_revenue") - series.stand_in_forecast())
-    units = rows.groupBy("series_id").agg(
-        F.max_by("segment", F.struct("year", "month_num")).alias("identifier"), F.sqrt(F.avg(F.col("miss") * F.col("miss"))).alias("run_rate_rmse")
-    )
-    ye = ye.join(units, "series_id").join(bundles.select("series_id", F.col("metrics.rmse").alias("rmse")), "series_id", "left")
-    method = F.when(F.col("model_name").isNull(), "run_rate").otherwise("model").alias("method")
+    ye = ye.join(run_rate_errors(ms).withColumnRenamed("segment", "identifier"), "series_id").join(bundles.select("series_id", F.col("metrics.rmse").alias("rmse")), "series_id", "left")
     return ye.groupBy("year", F.col("sitting_month").alias("month"), "identifier").agg(
         F.sum("year_end").alias("absolute_model_forecast"),
         (F.lit(Z95) * F.sqrt(F.sum(F.pow(F.coalesce("rmse", "run_rate_rmse"), 2) * F.col("n_steps")))).alias("margin_of_error"),
-        F.sort_array(F.collect_list(F.struct("series_id", method, "ytd_actual", "predicted_rest", "year_end"))).alias("detail"),
+        F.to_json(F.struct(
+            F.count(F.lit(1)).alias("n_series"), F.count("model_name").alias("n_models"), F.sum("ytd_actual").alias("ytd_actual"),
+            F.sum("predicted_rest").alias("predicted_rest"),
+        )).alias("feature_set"),
     )
 
 
 def forecast_output(ledger_df: DataFrame, ms: DataFrame, reg: DataFrame, root: str = "monthly_data/") -> DataFrame:
-    """Published yearly forecast per (vintage, business unit): analyst and model year-end, margin, delta, JSON detail.
+    """Published yearly forecast per (vintage, business unit): analyst and model year-end, margin, delta, and as JSON what the unit's forecast is made of.
+
+    The forecast of each series is a row of its own in ``recursive_forecast_publish``.
 
     Every vintage of the ledger is a sitting month for all series with a row in its year.
     """
@@ -462,7 +470,7 @@ def forecast_output(ledger_df: DataFrame, ms: DataFrame, reg: DataFrame, root: s
     return out.select(
         "year", "month", "identifier", "fpna_forecast", "absolute_model_forecast", "margin_of_error",
         (F.col("absolute_model_forecast") - F.col("fpna_forecast")).alias("delta_forecast"),
-        F.to_json("detail").alias("feature_set"),
+        "feature_set",
     )
 
 
@@ -488,27 +496,38 @@ def newest_ledger_file(landing_df: DataFrame, ledger_df: DataFrame, prefix: str
     return landing.latest_file(cand.select("path", "size_bytes", "modified_at"), prefix).join(files, "path")
 
 
-def monthly_production_run(landing_df: DataFrame, ledger_df: DataFrame, ms: DataFrame, reg: DataFrame, config: DataFrame, gate: float = 50.0, prefix: str = "monthly_data/") -> DataFrame:
-    """Newest file → quality gate → its feature row → recursive forecast from its vintage → published rows.
+def monthly_production_run(
+    landing_df: DataFrame, ledger_df: DataFrame, ms: DataFrame, reg: DataFrame, config: DataFrame, tables_dir: str, gate: float = 50.0, prefix: str = "monthly_data/"
+) -> DataFrame:
+    """Newest file → quality gate → its stored feature row → recursive forecast from its vintage → stored and returned forecasts.
 
-    Only the one-row choice of file reaches the driver (to name the vintage);
-    all data work stays in Spark.  A file scoring below ``gate`` publishes
-    nothing.
+    Only the one-row choice of file and its score reach the driver; all data
+    work stays in Spark.  A file scoring below ``gate`` stores and publishes
+    nothing.  ``run_settings`` names the settings in force.
     """
-    pick = newest_ledger_file(landing_df, ledger_df, prefix).collect()
+    spark = ledger_df.sparkSession
+    schema = (
+        "year int, month int, identifier string, fpna_forecast double, absolute_model_forecast double, margin_of_error double, "
+        "delta_forecast double, feature_set string, health_score double, may_run boolean, run_settings bigint"
+    )
+    pick = newest_ledger_file(landing_df, ledger_df, prefix).first()
     if not pick:
-        return ledger_df.sparkSession.createDataFrame([], "year int, month int, identifier string, fpna_forecast double, absolute_model_forecast double, margin_of_error double, delta_forecast double, feature_set string, health_score double, may_run boolean")
-    path, vy, vm = pick[0]["path"], pick[0]["vintage_year"], pick[0]["vintage_month"]
-    rows = ledger_df.filter(F.col("source_file") == path)
-    score = quality.dq_health_score(rows, gate=gate, root=prefix).select("health_score", "may_run")
-    feature_row = vintages.upsert_features(rows, prefix)
+        return spark.createDataFrame([], schema)
+    rows = vintages.file_rows(ledger_df.filter(F.col("source_file") == pick.path), prefix)
+    score = quality.dq_health_score(ledger_df.filter(F.col("source_file") == pick.path), gate=gate, root=prefix).first()
+    if not score.may_run:
+        return spark.createDataFrame([], schema)
+    vintages.FEATURES.apply(spark, tables_dir, rows, prefix)
+    features_now = vintages.FEATURES.read(spark, tables_dir).filter((F.col("vintage_year") == pick.vintage_year) & (F.col("vintage_month") == pick.vintage_month))
     analyst = vintages.analyst_forecast_rows(rows, prefix).select("year", "month", "identifier", F.col("analyst_forecast").alias("fpna_forecast"))
-    model = unit_year_ends(ms, reg, forecast.sitting_months(ms, vy, vm)).select("identifier", "absolute_model_forecast", "margin_of_error")
-    fs = feature_row.select(F.to_json(F.struct(*feature_row.columns)).alias("feature_set"))
-    out = analyst.join(model, "identifier", "left").join(F.broadcast(fs), F.lit(True)).join(F.broadcast(score), F.lit(True))
-    out = out.filter(F.col("may_run"))
-    return out.select(
+    model = unit_year_ends(ms, reg, forecast.sitting_months(ms, pick.vintage_year, pick.vintage_month)).select("identifier", "absolute_model_forecast", "margin_of_error")
+    fs = features_now.select(F.to_json(F.struct(*features_now.columns)).alias("feature_set"))
+    settings = registry.current_run_settings(config).select(F.col("config_id").alias("run_settings"))
+    out = analyst.join(model, "identifier", "left").join(F.broadcast(fs), F.lit(True)).join(F.broadcast(settings), F.lit(True), "left").select(
         "year", "month", "identifier", "fpna_forecast", "absolute_model_forecast", "margin_of_error",
         (F.col("absolute_model_forecast") - F.col("fpna_forecast")).alias("delta_forecast"),
-        "feature_set", "health_score", "may_run",
+        "feature_set", F.lit(score.health_score).alias("health_score"), F.lit(True).alias("may_run"), "run_settings",
     )
+    snapshots.upsert(spark, f"{tables_dir}/model_forecasts", out, ["year", "month", "identifier"], part=["year", "month"])
+    stored = snapshots.read_current(spark, f"{tables_dir}/model_forecasts")
+    return stored.filter((F.col("year") == pick.vintage_year) & (F.col("month") == pick.vintage_month))

@@ -6,11 +6,11 @@ timestamp.  Registering appends rows with ``version = highest + 1`` per model.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revplan.session import written
+from revplan.sources import snapshots
 from revplan.sources.tables import MODEL_REGISTRY, conform
 
 
@@ -69,5 +69,13 @@ def register_models(registry: DataFrame, fitted: DataFrame, created_at=None) ->
     return conform(out, MODEL_REGISTRY, "model_registry")
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex
+def store_models(spark: SparkSession, table_dir: str, fitted: DataFrame, earlier: DataFrame, created_at=None) -> DataFrame:
+    """Store freshly fitted bundles in the registry at ``table_dir`` as complete new versions, and return these.
+
+    A registry that doesn't exist yet begins with the rows of ``earlier``.  Of two
+    runs at once, the later one continues the numbers of the first; a failed run
+    stores nothing.
+    """
+    fitted = written(fitted, "fitted-models")
+    snapshots.append(spark, table_dir, lambda current: earlier if current is None else earlier.limit(0))
+    return snapshots.append(spark, table_dir, lambda current: register_models(current, fitted, created_at))

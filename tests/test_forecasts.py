@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from revplan.operators import forecast
+from revplan.operators import explain, forecast
 from revplan.plans import production
+from revplan.sources import registry, snapshots
 from revplan.sources.tables import MODEL_CONFIG, MODEL_REGISTRY, MONTHLY_SERIES
 
 
@@ -62,8 +63,8 @@ def test_every_series_is_forecast(spark, mixed):
     direct = production.forecast_direct(mixed, 2026).groupBy("series_id").agg(F.first("method"), F.count("predicted")).collect()
     assert {r[0]: r[1] for r in direct} == {1: "model", 2: "model", 3: "run_rate"} and all(r[2] for r in direct)
     config = spark.createDataFrame([(1, "ridge", 2024, 2025, "actual_revenue", "standard", "none", None, dt.datetime(2025, 1, 1))], MODEL_CONFIG)
-    trained = {r.series_id: (r.algorithm, r.version) for r in production.train_and_register(mixed, config, reg).collect()}
-    assert trained == {1: ("ridge", 1), 2: ("run_rate", 1), 3: ("run_rate", 1)}
+    trained = {r.series_id: r.algorithm for r in production.train_models(mixed, config).collect()}
+    assert trained == {1: "ridge", 2: "run_rate", 3: "run_rate"}
     unit = production.unit_year_ends(mixed, reg, forecast.sitting_months(mixed, 2026, 3)).first()
     assert [(d.series_id, d.method) for d in unit.detail] == [(1, "model"), (2, "run_rate"), (3, "run_rate")]
     assert unit.absolute_model_forecast == pytest.approx(sum(d.year_end for d in unit.detail))
@@ -105,3 +106,22 @@ def test_core_features_roll_forward(spark):
         )
         history.append(predicted)
         total, ratio = max(0.0, total - 0.9 * predicted), min(0.95, ratio * 1.035)
+
+
+def test_registered_models_continue_the_stored_versions(spark, mixed, tmp_path):
+    reg = spark.createDataFrame([model(1, ["quarter"], [1.0], 0.0)], MODEL_REGISTRY).withColumn("model_name", F.lit("revenue_ridge_1"))
+    settings = spark.createDataFrame([(1, "ridge", 2025, 2026, "actual_revenue", "standard", "all", None, dt.datetime(2025, 1, 1))], MODEL_CONFIG)
+    fitted = production.train_models(mixed, settings)
+    for run in range(2):
+        new = {r.series_id: r for r in registry.store_models(spark, str(tmp_path), fitted, reg).collect()}
+        assert {s: r.version for s, r in new.items()} == {1: 2 + run, 2: 1 + run, 3: 1 + run}
+        assert (new[1].algorithm, new[3].algorithm) == ("ridge", "run_rate")
+    assert snapshots.read_current(spark, str(tmp_path)).count() == 7
+
+
+def test_sampled_attributions_of_linear_models_are_exact(spark, mixed):
+    reg = spark.createDataFrame([model(1, ["revenue_lag_1", "quarter", "committed_sign_revenue"], [0.5, 3.0, -0.1], 10.0)], MODEL_REGISTRY)
+    key = lambda r: (r.month_num, r.feature)
+    exact = {key(r): r.contribution for r in explain.attribution_linear(mixed, reg).collect()}
+    sampled = {key(r): r.contribution for r in explain.attribution_sampled(mixed, reg).collect()}
+    assert len(exact) == 18 and sampled == pytest.approx(exact)

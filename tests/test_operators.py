@@ -16,7 +16,7 @@ import pytest
 
 from revplan.functions import linear
 from revplan.functions.columns import CATEGORY_LABELS
-from revplan.operators import explain, quality, smoothing
+from revplan.operators import explain, features, quality, selection, smoothing
 from revplan.sources import registry
 from revplan.sources.tables import MONTHLY_SERIES, MONTH_COLUMNS, read_table
 
@@ -73,32 +73,65 @@ def _problems(rng, n=20, k=8):
         for alpha in (0.001, 0.05, 1.0):
             for drop in range(0, n, 5):
                 keep = np.arange(n) != drop
-                probs.append((X[keep], y[keep], alpha, ratio, None))
+                probs.append((X[keep], y[keep], alpha, ratio))
     return probs
 
 
 def test_batched_fits_equal_single_fits():
     probs = _problems(np.random.default_rng(3))
     many = linear.enet_fit_many(probs)
-    for (X, y, a, r, _), (c, b) in zip(probs, many):
+    for (X, y, a, r), (c, b, reached) in zip(probs, many):
         c1, b1 = linear.enet_fit(X, y, a, r)
-        assert abs(c - c1) < 1e-8
+        assert reached and abs(c - c1) < 1e-8
         np.testing.assert_allclose(b, b1, atol=1e-8)
 
 
 def test_elastic_net_meets_optimality_conditions():
-    for X, y, a, r, _ in _problems(np.random.default_rng(5))[::4]:
-        c, b = linear.enet_fit(X, y, a, r, tol=1e-12, max_iter=200000)
+    for X, y, a, r in _problems(np.random.default_rng(5))[::4]:
+        [(c, b, reached)] = linear.enet_fit_many([(X, y, a, r)], tol=1e-10)
         n = len(y)
         Xc, yc = X - X.mean(axis=0), y - y.mean()
         g = Xc.T @ (yc - Xc @ b) / n - a * (1 - r) * b
         l1 = a * r
         active = np.abs(b) > 1e-10
         np.testing.assert_allclose(g[active], l1 * np.sign(b[active]), atol=1e-6)
-        assert np.all(np.abs(g[~active]) <= l1 + 1e-6)
+        assert reached and np.all(np.abs(g[~active]) <= l1 + 1e-6)
         assert abs(c - (y.mean() - X.mean(axis=0) @ b)) < 1e-9
 
 
+def test_inputs_that_repeat_each_other_still_reach_the_tolerance():
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(24, 5))
+    X = np.hstack([base, base, base @ rng.normal(size=(5, 5)), base + 1e-6 * rng.normal(size=base.shape)])
+    y = base.sum(axis=1) * 1e6 + rng.normal(size=24)
+    fits = linear.enet_fit_many([(X, y, a, r) for a in (1e-3, 1.0, 1e4) for r in (0.1, 1.0)], max_sweeps=2000)
+    assert all(reached for _, _, reached in fits)
+
+
+def test_pair_correlations_leave_out_nulls_pair_by_pair():
+    rng = np.random.default_rng(6)
+    X = rng.normal(size=(30, 6)) * 1e5 + 1e6
+    X[rng.random(X.shape) < 0.3] = np.nan
+    X[:, 3], X[1:, 4] = 0.1, np.nan
+    X[:, 5] = np.where(np.isnan(X[:, 0]), rng.normal(size=30), 0.7)  # constant wherever column 0 has a value
+    got = linear.pair_correlations(X)
+    for i in range(6):
+        for j in range(6):
+            both = ~np.isnan(X[:, i]) & ~np.isnan(X[:, j])
+            a, b = X[both, i], X[both, j]
+            if len(a) < 2 or a.min() == a.max() or b.min() == b.max():
+                assert np.isnan(got[i, j])
+            else:
+                assert got[i, j] == pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-9)
+
+
+def test_every_series_gets_inputs_or_a_reason(spark, small_dir):
+    feats = features.features_core(read_table(spark, small_dir, "monthly_series"))
+    rows = selection.select_by_lasso(feats, features.CORE_FEATURES).collect()
+    assert {r.series_id for r in rows} == {r.series_id for r in feats.select("series_id").distinct().collect()}
+    assert all((r.feature is None) == (r.reason is not None) for r in rows) and any(r.feature for r in rows)
+
+
 def test_ridge_solves_augmented_least_squares():
     rng = np.random.default_rng(11)
     X, y = rng.normal(size=(15, 4)), rng.normal(size=15)
