@@ -283,3 +283,20 @@ def test_main_text(spark):
     assert found == {1: "T & U\n\nOne two three\n\nFour", 2: "", 3: "First", 4: "Second"}
     assert page_text.main_text(table.limit(0)).count() == 0
     assert page_text.page_lines("<p>" + html.escape("a < b") + " &am") == [("a < b &am", False)]
+
+
+def test_shared_passages_that_repeat_themselves_are_found(spark):
+    """Made-up texts in pairs: each shares 60 words or more in which a line of 5 to 40 words comes again and again."""
+    rng = random.Random(3)
+    some = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    texts = []
+    for length in [*range(5, 41)] * 2:
+        line = some(length)
+        shared = line * (1 + 60 // length) + some(rng.randrange(15)) + line
+        # The second text may begin in the middle of the first line.
+        texts += [some(rng.randrange(80)) + part + some(rng.randrange(80)) for part in (shared, shared[rng.randrange(length) // 2 :])]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    sets = [{tuple(t[i : i + 46]) for i in range(len(t) - 45)} for t in texts]
+    shared = {(j, i) for i in range(len(texts)) for j in range(i + 1, len(texts)) if sets[i] & sets[j]}
+    found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(table).collect()}
+    assert len(shared) == len(texts) // 2 and len(found & shared) >= 0.9 * len(shared) and found <= shared
