@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,8 +67,10 @@ def test_every_series_is_forecast(spark, mixed):
     trained = {r.series_id: r.algorithm for r in production.train_models(mixed, config).collect()}
     assert trained == {1: "ridge", 2: "run_rate", 3: "run_rate"}
     unit = production.unit_year_ends(mixed, reg, forecast.sitting_months(mixed, 2026, 3)).first()
-    assert [(d.series_id, d.method) for d in unit.detail] == [(1, "model"), (2, "run_rate"), (3, "run_rate")]
-    assert unit.absolute_model_forecast == pytest.approx(sum(d.year_end for d in unit.detail))
+    assert {k: json.loads(unit.feature_set)[k] for k in ("n_series", "n_models")} == {"n_series": 3, "n_models": 1}
+    published = production.recursive_forecast_publish(mixed, reg, 2026, 3).collect()
+    assert {r.identifier for r in published} == {"model_1", "run_rate_2", "run_rate_3"} and all(r.margin_of_error is not None for r in published)
+    assert unit.absolute_model_forecast == pytest.approx(sum(r.absolute_model_forecast for r in published))
 
 
 def test_backtest_ignores_its_own_and_later_months(spark):
