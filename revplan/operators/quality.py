@@ -205,12 +205,8 @@ def dq_sample(ledger: DataFrame, rows: int = 5) -> DataFrame:
     return hashed.join(chosen.drop("class"), ["source_file", "row_hash"], "left_semi").dropDuplicates(["source_file", "row_hash"]).drop("row_hash")
 
 
-def _shortest_text(c: str, dtype) -> F.Column:
-    """A value as text; doubles in their shortest round-trip decimal form, without an exponent."""
-    if not isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.col(c).cast("string")
-    # Adding 0.0 makes -0.0 and 0.0, which are equal, print alike.
-    text = (F.col(c) + F.lit(0.0)).cast("string")
+def _plain_decimal(text: F.Column) -> F.Column:
+    """A double's shortest text without an exponent."""
     digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0$", "")
     power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).cast("int")
     sign = F.when(text.startswith("-"), "-").otherwise("")
@@ -230,14 +226,15 @@ def dq_constant_columns(ledger: DataFrame) -> DataFrame:
     for c in checked:
         dt = types[c]
         if isinstance(dt, (T.DoubleType, T.FloatType)):
-            valid = F.col(c).isNotNull() & ~F.isnan(c)
+            # Adding 0.0 makes -0.0 and 0.0, which are equal, print alike.
+            valid, text = F.col(c).isNotNull() & ~F.isnan(c), F.col(c) + F.lit(0.0)
         else:
-            valid = F.col(c).isNotNull()
-        pairs.append(F.struct(F.lit(c).alias("column_name"), F.when(valid, _shortest_text(c, dt)).alias("v")))
+            valid, text = F.col(c).isNotNull(), F.col(c)
+        pairs.append(F.struct(F.lit(c).alias("column_name"), F.when(valid, text.cast("string")).alias("v")))
     long = ledger.select("source_file", F.inline(F.array(*pairs)))
     g = long.groupBy("source_file", "column_name").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     return g.filter(F.col("lo").isNotNull() & (F.col("lo") == F.col("hi"))).select(
-        "source_file", "column_name", F.col("lo").alias("value")
+        "source_file", "column_name", F.when(F.col("column_name").isin(NUMERIC_COLUMNS), _plain_decimal(F.col("lo"))).otherwise(F.col("lo")).alias("value")
     )
 
 
