@@ -359,6 +359,82 @@ def customer_year_end_forecast(ms: DataFrame, year: int = 2025, month: int = 7,
     return g.select("series_id", "ytd_actual", "n_train", "method", "predicted_rest", (F.col("ytd_actual") + F.col("predicted_rest")).alias("year_end"))
 
 
+def _rate_models(months: DataFrame, keys, year: int, month: int, min_rows: int, alpha: float) -> DataFrame:
+    """A forecast of one month, its error variance and the later actuals for every group of ``keys``.
+
+    ``months`` has one row per group and month: ``actual``, ``rate`` (run rate)
+    and ``matched``, the run rate of those that have an actual.
+    """
+    now = F.col("year") * 12 + F.col("month_num") - (year * 12 + month)
+    train = (now < 0) & F.col("actual").isNotNull()
+    y, x = F.when(train, F.col("actual")), F.when(train, F.col("matched"))
+    g = months.groupBy(*keys).agg(
+        F.count(y).alias("n"), F.avg(y).alias("mean_y"), F.avg(x).alias("mean_x"), F.var_pop(y).alias("var_y"), F.var_pop(x).alias("var_x"),
+        F.covar_pop(y, x).alias("cov"), F.max(F.when(now == 0, F.col("rate"))).alias("rate"),
+        F.array(*[F.sum(F.when(now == t - month, F.col("actual"))) for t in range(month, 13)]).alias("actuals"),
+    )
+    slope = F.coalesce(F.try_divide("cov", "var_x"), F.lit(0.0)) * F.col("n") / (F.col("n") + alpha)
+    fitted = F.col("mean_y") + slope * (F.col("rate") - F.col("mean_x"))
+    spread = F.col("var_y") - 2 * slope * F.col("cov") + slope * slope * F.col("var_x")
+    long_enough = F.col("n") >= min_rows
+    return g.select(
+        *keys, F.when(long_enough, fitted).otherwise(F.col("rate")).alias("own"),
+        F.greatest(F.when(long_enough, spread).otherwise(F.col("rate") * F.col("rate")), F.lit(1.0)).alias("variance"), "actuals",
+    )
+
+
+def coherent_forecast(ms: DataFrame, year: int = 2025, month: int = 7, min_rows: int = 8, alpha: float = 10.0) -> DataFrame:
+    """Revenue forecasts of every series, segment and the whole company that add up in each month.
+
+    Each level has models of its own history.  On the way up, a group's forecast is
+    averaged with the sum of its members', each weighted by how exact it has been.
+    On the way down, what members lack to their group's figure is dealt out by
+    their error variances, so the least certain ones move most.  Together this is
+    the weighted least-squares reconciliation of all forecasts.  Only series with
+    a row in the sitting month count, in that row's segment.
+    """
+    rows = series_rows(ms).withColumn("rate", stand_in_forecast())
+    members = rows.filter((F.col("year") == year) & (F.col("month_num") == month)).select("series_id", "segment")
+    series = rows.drop("segment").join(members, "series_id").select(
+        "segment", "series_id", "year", "month_num", F.col("actual_revenue").alias("actual"), "rate",
+        F.when(F.col("actual_revenue").isNotNull(), F.col("rate")).alias("matched"),
+    )
+
+    def summed(months, *keys):
+        return months.groupBy(*keys, "year", "month_num").agg(*[F.sum(c).alias(c) for c in ("actual", "rate", "matched")])
+
+    def upward(groups, parts, *keys):
+        below = parts.groupBy(*keys).agg(F.sum("own").alias("below"), F.sum("variance").alias("below_variance"))
+        both = F.col("variance") + F.col("below_variance")
+        return groups.join(below, list(keys)).withColumns({
+            "own": (F.col("own") * F.col("below_variance") + F.col("below") * F.col("variance")) / both,
+            "variance": F.col("variance") * F.col("below_variance") / both,
+        })
+
+    def downward(parts, groups, *keys):
+        given = groups.select(*keys, ((F.col("final") - F.col("below")) / F.col("below_variance")).alias("missing"))
+        return parts.join(given, list(keys)).withColumn("final", F.col("own") + F.col("variance") * F.col("missing"))
+
+    by_segment = summed(series, "segment")
+    whole = summed(by_segment).withColumn("all", F.lit(0))
+    leaves = _rate_models(series, ["segment", "series_id"], year, month, min_rows, alpha)
+    segments = upward(_rate_models(by_segment, ["segment"], year, month, min_rows, alpha), leaves, "segment").withColumn("all", F.lit(0))
+    company = upward(_rate_models(whole, ["all"], year, month, min_rows, alpha), segments, "all").withColumn("final", F.col("own"))
+    segments = downward(segments, company, "all")
+    leaves = downward(leaves, segments, "segment")
+
+    def published(level, nodes, segment, series_id):
+        return nodes.select(
+            F.lit(level).alias("level"), segment.cast("string").alias("segment"), series_id.cast("bigint").alias("series_id"),
+            F.col("final").alias("predicted"), F.posexplode("actuals").alias("step", "actual"),
+        )
+
+    none = F.lit(None)
+    out = published("series", leaves, F.col("segment"), F.col("series_id")).unionByName(published("segment", segments, F.col("segment"), none))
+    out = out.unionByName(published("company", company, none, none))
+    return out.select("level", "segment", "series_id", (F.col("step") + month).alias("month_num"), "predicted", "actual")
+
+
 def roll_forward_core_features(ms: DataFrame, year: int = 2025, month: int = 3, burn: float = 0.9, top: float = 0.95) -> DataFrame:
     """The core features of each month from the sitting month to December, with each prediction.
 

@@ -106,6 +106,48 @@ def resend_changes(ledger: DataFrame, root: str = "monthly_data/") -> DataFrame:
     ).withColumn("change", F.col("total_after") - F.col("total_before"))
 
 
+def year_end_bridge(ledger: DataFrame, root: str = "monthly_data/") -> DataFrame:
+    """Why each business unit's year-end amount changed since the year's vintage before.
+
+    Clients with lines in one of both vintages only were won or lost.  The others'
+    changes are split by month: restated before the earlier vintage, closed from
+    there to the later one, reforecast from it on.  The parts add up to
+    ``closing - opening``.
+    """
+    months = Window.partitionBy("vintage_year").orderBy("vintage_month")
+    vintages = with_vintage(ledger, root).filter(F.col("vintage_year").isNotNull()).select(*VINTAGE).distinct().withColumns(
+        {"before": F.lag("vintage_month").over(months), "after": F.lead("vintage_month").over(months)}
+    )
+    totals = client_vintage_totals(kept_revenue_rows(ledger, root), ["business_unit", "client_code"]).join(vintages, VINTAGE)
+    # A vintage's amounts close its own bridge and open the next one.
+    bridges = F.array(
+        F.struct(F.col("vintage_month").alias("m"), F.col("before").alias("p"), F.col("months").alias("now"), F.lit(None).alias("then")),
+        F.struct(F.col("after").alias("m"), F.col("vintage_month").alias("p"), F.lit(None).alias("now"), F.col("months").alias("then")),
+    )
+    sides = totals.select("business_unit", "client_code", F.col("vintage_year").alias("year"), F.inline(bridges)).filter("m is not null and p is not null")
+    clients = sides.groupBy("year", "m", "p", "business_unit", "client_code").agg(F.max("now").alias("now"), F.max("then").alias("then"))
+
+    def total(amounts):
+        return F.aggregate(amounts, F.lit(0.0), lambda a, v: a + v)
+
+    def change(first, length):
+        moved = F.zip_with("now", "then", lambda a, b: a - b)
+        return F.sum(F.when(F.col("now").isNotNull() & F.col("then").isNotNull(), total(F.slice(moved, first, length))))
+
+    parts = {
+        "opening": F.sum(total("then")),
+        "won": F.sum(F.when(F.col("then").isNull(), total("now"))),
+        "lost": F.sum(F.when(F.col("now").isNull(), -total("then"))),
+        "restated": change(F.lit(1), F.col("p") - 1),
+        "closed": change(F.col("p"), F.col("m") - F.col("p")),
+        "reforecast": change(F.col("m"), 13 - F.col("m")),
+        "closing": F.sum(total("now")),
+    }
+    return clients.groupBy("year", F.col("m").alias("vintage_month"), F.col("p").alias("previous_month"), "business_unit").agg(
+        *[nz(part).alias(name) for name, part in parts.items()]
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw tables.
 
 _AMOUNTS = " + ".join(f"CASE WHEN isfinite({c}) THEN {c} ELSE 0 END" for c in MONTH_COLUMNS)
@@ -182,3 +224,27 @@ SELECT vintage_year, vintage_month, client_code,
        total_after - total_before AS change
 FROM sides GROUP BY ALL
 """
+
+YEAR_END_BRIDGE_SQL = _KEPT_SQL + """,
+vintages AS (
+  SELECT vintage_year, vintage_month, LAG(vintage_month) OVER (PARTITION BY vintage_year ORDER BY vintage_month) AS previous_month
+  FROM (SELECT DISTINCT vintage_year, vintage_month FROM landed)),
+sums AS (SELECT vintage_year, vintage_month, business_unit, client_code, month_num, SUM(amount) AS amount FROM long GROUP BY ALL),
+sides AS (
+  SELECT v.*, business_unit, client_code, month_num, amount AS now, NULL AS earlier FROM vintages v JOIN sums USING (vintage_year, vintage_month)
+  UNION ALL
+  SELECT v.*, business_unit, client_code, month_num, NULL, amount
+  FROM vintages v JOIN sums s ON s.vintage_year = v.vintage_year AND s.vintage_month = v.previous_month),
+cells AS (
+  SELECT vintage_year, vintage_month, previous_month, business_unit, client_code, month_num, SUM(now) AS now, SUM(earlier) AS earlier
+  FROM sides WHERE previous_month IS NOT NULL GROUP BY ALL)
+SELECT vintage_year AS year, vintage_month, previous_month, business_unit,
+       COALESCE(SUM(earlier), 0) AS opening,
+       COALESCE(SUM(now) FILTER (WHERE earlier IS NULL), 0) AS won,
+       COALESCE(-SUM(earlier) FILTER (WHERE now IS NULL), 0) AS lost,
+       COALESCE(SUM(now - earlier) FILTER (WHERE month_num < previous_month), 0) AS restated,
+       COALESCE(SUM(now - earlier) FILTER (WHERE month_num >= previous_month AND month_num < vintage_month), 0) AS closed,
+       COALESCE(SUM(now - earlier) FILTER (WHERE month_num >= vintage_month), 0) AS reforecast,
+       COALESCE(SUM(now), 0) AS closing
+FROM cells GROUP BY ALL
+"""

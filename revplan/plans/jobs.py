@@ -401,6 +401,23 @@ def interval_coverage(spark, data_dir):
     return _evaluate.interval_coverage(_t(spark, data_dir, "monthly_series"))
 
 
+def year_end_bridge(spark, data_dir):
+    return reconcile.year_end_bridge(_t(spark, data_dir, "deal_ledger"))
+
+
+def flash_actuals(spark, data_dir):
+    return _actuals.flash_actuals(_t(spark, data_dir, "closed_actuals"))
+
+
+def coherent_forecast(spark, data_dir):
+    return _forecast.coherent_forecast(_t(spark, data_dir, "monthly_series"))
+
+
+def model_input_drift(spark, data_dir):
+    bundles = registry.scoring_bundles(_t(spark, data_dir, "model_registry"))
+    return _evaluate.model_input_drift(_t(spark, data_dir, "monthly_series"), bundles)
+
+
 def model_live_accuracy(spark, data_dir):
     ms = _t(spark, data_dir, "monthly_series")
     bundles = registry.scoring_bundles(_t(spark, data_dir, "model_registry"))

@@ -68,16 +68,3 @@ def reader_format(landing: DataFrame) -> DataFrame:
         .otherwise(F.lit("csv"))
     )
     return landing.select("path", sfx.alias("suffix"), fmt.alias("format"))
-
-
-def read_landed(spark: SparkSession, root: str, rel_path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one landed file with the reader its suffix calls for (CSV or Parquet)."""
-    full = f"{root.rstrip('/')}/{rel_path}"
-    if fmt == "parquet":
-        return spark.read.parquet(full)
-    if fmt == "excel":
-        raise ValueError("Excel files are not read; land CSV or Parquet instead")
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(full)

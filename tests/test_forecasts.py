@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from revplan.operators import explain, forecast
 from revplan.plans import production
 from revplan.sources import registry, snapshots
-from revplan.sources.tables import MODEL_CONFIG, MODEL_REGISTRY, MONTHLY_SERIES
+from revplan.sources.tables import MODEL_CONFIG, MODEL_REGISTRY, MONTHLY_SERIES, read_table
 
 
 def series_table(spark, rows):
@@ -128,3 +128,23 @@ def test_sampled_attributions_of_linear_models_are_exact(spark, mixed):
     exact = {key(r): r.contribution for r in explain.attribution_linear(mixed, reg).collect()}
     sampled = {key(r): r.contribution for r in explain.attribution_sampled(mixed, reg).collect()}
     assert len(exact) == 18 and sampled == pytest.approx(exact)
+
+
+def test_coherent_forecast_adds_up_and_ignores_the_future(spark, small_dir):
+    ms = read_table(spark, small_dir, "monthly_series")
+    got = forecast.coherent_forecast(ms).toPandas()
+    assert got.predicted.notna().all()
+    levels = {level: rows for level, rows in got.groupby("level")}
+    series, segments, company = (levels[k] for k in ("series", "segment", "company"))
+    by_segment = segments.set_index(["segment", "month_num"]).predicted
+    assert series.groupby(["segment", "month_num"]).predicted.sum().to_dict() == pytest.approx(by_segment.to_dict())
+    assert segments.groupby("month_num").predicted.sum().to_dict() == pytest.approx(company.set_index("month_num").predicted.to_dict())
+    known = series.groupby("series_id").filter(lambda rows: rows.actual.notna().sum() == 6)
+    assert abs(known.predicted.sum() / known.actual.sum() - 1) < 0.25
+
+    later = (F.col("year") > 2025) | ((F.col("year") == 2025) & (F.col("month_num") >= 7))
+    changed = ms.withColumn("actual_revenue", F.when(later, F.lit(1e12)).otherwise(F.col("actual_revenue"))).filter("year <= 2025")
+    again = forecast.coherent_forecast(changed).toPandas()
+    keys = ["level", "segment", "series_id", "month_num"]
+    sides = [rows.fillna({"segment": "", "series_id": 0}).set_index(keys).predicted.to_dict() for rows in (got, again)]
+    assert sides[0] == pytest.approx(sides[1])
