@@ -20,7 +20,7 @@ from revplan.operators import actuals as _actuals
 from revplan.operators import vintages as _vintages
 from revplan.operators import explain as _explain
 from revplan.plans import production as _production
-from revplan.session import lasting_dir
+from revplan.session import lasting_dir, written
 from revplan.sources import landing, registry
 from revplan.sources.tables import read_table
 from revplan.streaming import ingest
@@ -583,6 +583,16 @@ def train_and_register(spark, data_dir):
     return registry.store_models(spark, table, fitted, _t(spark, data_dir, "model_registry"))
 
 
+def retrain_and_promote(spark, data_dir):
+    """Refit every registered model, store those that beat the version in use, and return the comparison."""
+    ms, reg = _t(spark, data_dir, "monthly_series"), _t(spark, data_dir, "model_registry")
+    fresh = written(_production.challengers(ms, reg), "challengers")
+    report = written(_production.compare_with_challengers(ms, reg, fresh), "promotions")
+    better = fresh.join(report.filter("promoted").select("model_name"), "model_name", "left_semi")
+    registry.promote_models(spark, lasting_dir(spark, "promoted-models", f"{data_dir.rstrip('/')}/model_registry.parquet"), better, reg)
+    return report
+
+
 def recursive_forecast_publish(spark, data_dir):
     return _production.recursive_forecast_publish(_t(spark, data_dir, "monthly_series"), _t(spark, data_dir, "model_registry"))
 

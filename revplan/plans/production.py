@@ -211,6 +211,16 @@ def registry_feature_frame(ms: DataFrame) -> DataFrame:
     return v.select("series_id", "segment", "year", "month_num", "actual_revenue", *[F.col("values")[c].alias(c) for c in REGISTRY_CANDIDATES])
 
 
+def screened_bundles(train: DataFrame, min_rows: int = 8) -> DataFrame:
+    """A tuned ridge bundle per series on the inputs that pass the null-rate and correlation screens."""
+    nr = selection.select_by_null_rate(train, REGISTRY_CANDIDATES).filter("kept").select("series_id", "feature")
+    med = training_medians(train, REGISTRY_CANDIDATES)
+    filled = fill_with_medians(train, med, REGISTRY_CANDIDATES)
+    pc = selection.prune_correlated(filled, REGISTRY_CANDIDATES, 0.85).filter("kept").select("series_id", "feature")
+    kept = nr.join(pc, ["series_id", "feature"])
+    return fit_ridge_bundles(train, REGISTRY_CANDIDATES, kept, min_rows=min_rows)
+
+
 def train_models(ms: DataFrame, config: DataFrame) -> DataFrame:
     """A bundle per series, ready to register: inputs screened by null rate and correlation, ridge tuned by expanding folds.
 
@@ -222,12 +232,7 @@ def train_models(ms: DataFrame, config: DataFrame) -> DataFrame:
     settings = registry.current_run_settings(config).select(F.col("trained_year").alias("_ty"), F.col("test_year").alias("_tsy"))
     feats = registry_feature_frame(ms).join(F.broadcast(settings), F.lit(True))
     train = feats.filter((F.col("year") <= F.col("_ty")) & F.col("actual_revenue").isNotNull())
-    nr = selection.select_by_null_rate(train, REGISTRY_CANDIDATES).filter("kept").select("series_id", "feature")
-    med = training_medians(train, REGISTRY_CANDIDATES)
-    filled = fill_with_medians(train, med, REGISTRY_CANDIDATES)
-    pc = selection.prune_correlated(filled, REGISTRY_CANDIDATES, 0.85).filter("kept").select("series_id", "feature")
-    kept = nr.join(pc, ["series_id", "feature"])
-    bundles = fit_ridge_bundles(train, REGISTRY_CANDIDATES, kept)
+    bundles = screened_bundles(train)
     every = feats.groupBy("series_id", "_ty", "_tsy").agg(F.coalesce(F.median("signed_per_month"), F.lit(0.0)).alias("_rate"))
     # A model that repeats the signed run rate, for series that are too short to fit one.
     plain = {
@@ -242,6 +247,46 @@ def train_models(ms: DataFrame, config: DataFrame) -> DataFrame:
         F.col("_ty").alias("trained_year"), F.col("_tsy").alias("test_year"), F.lit("READY").alias("status"),
     )
 
+
+def challengers(ms: DataFrame, reg: DataFrame, year: int = 2026, month: int = 7, min_rows: int = 8) -> DataFrame:
+    """The next version of every registered model, fitted to its series' actuals before ``month`` of ``year`` alone."""
+    closed = (F.col("year") < year) | ((F.col("year") == year) & (F.col("month_num") < month))
+    rows = registry_feature_frame(ms).filter(closed & F.col("actual_revenue").isNotNull())
+    names = registry.latest_bundles(reg).select("model_name", "series_id", (F.col("version") + 1).alias("version"))
+    # A series with too few actuals gets no bundle.
+    return names.join(screened_bundles(rows, min_rows), "series_id").withColumns({
+        "algorithm": F.lit("ridge"), "l1_ratio": F.lit(None).cast("double"),
+        "trained_year": F.lit(year), "test_year": F.lit(year), "status": F.lit("READY"),
+    })
+
+
+def compare_with_challengers(ms: DataFrame, reg: DataFrame, fresh: DataFrame, year: int = 2026, month: int = 7) -> DataFrame:
+    """Each registered model beside its challenger in ``fresh``, on the actuals from ``month`` to December of ``year``.
+
+    The challenger hasn't seen these months.  It is promoted if its mean absolute
+    error is smaller, or if the registered model can't score them.
+    """
+    known = series.series_rows(ms).filter(F.col("actual_revenue").isNotNull())
+    tested = (F.col("year") == year) & (F.col("month_num") >= month)
+    counts = known.groupBy("series_id").agg(
+        F.count_if((F.col("year") < year) | ((F.col("year") == year) & (F.col("month_num") < month))).alias("n_train"), F.count_if(tested).alias("n_test")
+    )
+    actuals = known.filter(tested).select("series_id", "month_num", "actual_revenue")
+
+    def error(bundles, name):
+        scored = models.predict(ms, bundles, year).join(actuals, ["series_id", "month_num"])
+        return scored.groupBy("model_name").agg(F.avg(F.abs(F.col("actual_revenue") - F.col("predicted"))).alias(name))
+
+    both = registry.latest_bundles(reg).select("model_name", "series_id", "version").join(counts, "series_id", "left")
+    both = both.join(error(registry.scoring_bundles(reg), "champion_mae"), "model_name", "left").join(error(fresh, "challenger_mae"), "model_name", "left")
+    better = F.col("challenger_mae").isNotNull() & (F.col("champion_mae").isNull() | (F.col("champion_mae") > F.col("challenger_mae")))
+    both = both.withColumns({"n_train": F.coalesce("n_train", F.lit(0)), "n_test": F.coalesce("n_test", F.lit(0)), "promoted": better})
+    return both.select(
+        "model_name", "series_id", "version", "n_train", "n_test", "champion_mae", "challenger_mae", "promoted",
+        F.when(F.col("promoted"), F.col("version") + 1).alias("new_version"),
+    )
+
+
 # --- recursive forecast and publication ---------------------------------------------------------------
 
 

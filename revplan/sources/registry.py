@@ -79,3 +79,21 @@ def store_models(spark: SparkSession, table_dir: str, fitted: DataFrame, earlier
     fitted = written(fitted, "fitted-models")
     snapshots.append(spark, table_dir, lambda current: earlier if current is None else earlier.limit(0))
     return snapshots.append(spark, table_dir, lambda current: register_models(current, fitted, created_at))
+
+
+def promote_models(spark: SparkSession, table_dir: str, promoted: DataFrame, earlier: DataFrame) -> None:
+    """Store bundles that carry their version number in the registry at ``table_dir``, which keeps all earlier versions.
+
+    A version that is stored already stays as it is, so a repeated run, or two at
+    once, store each version once.  A registry that doesn't exist yet begins with
+    the rows of ``earlier``.
+    """
+    run = F.lower(F.regexp_replace(F.expr("uuid()"), "-", ""))
+    rows = conform(promoted.withColumns({"run_id": run, "created_at": F.localtimestamp()}), MODEL_REGISTRY, "model_registry")
+
+    def fresh(current):
+        kept = earlier if current is None else current
+        added = rows.join(kept.select("model_name", "version"), ["model_name", "version"], "left_anti").select(rows.columns)
+        return earlier.unionByName(added) if current is None else added
+
+    snapshots.append(spark, table_dir, fresh)

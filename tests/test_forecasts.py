@@ -148,3 +148,28 @@ def test_coherent_forecast_adds_up_and_ignores_the_future(spark, small_dir):
     keys = ["level", "segment", "series_id", "month_num"]
     sides = [rows.fillna({"segment": "", "series_id": 0}).set_index(keys).predicted.to_dict() for rows in (got, again)]
     assert sides[0] == pytest.approx(sides[1])
+
+
+def test_models_that_predict_better_are_promoted_once(spark, small_dir, tmp_path):
+    ms, reg = read_table(spark, small_dir, "monthly_series"), read_table(spark, small_dir, "model_registry")
+    later = (F.col("year") == 2026) & (F.col("month_num") >= 7)
+    fresh = production.challengers(ms, reg).cache()
+    blind = production.challengers(ms.withColumn("actual_revenue", F.when(~later, F.col("actual_revenue"))), reg)
+    fits = [{r.model_name: [r.intercept, *r.coefficients] for r in rows.collect()} for rows in (fresh, blind)]
+    assert fits[0] and fits[0].keys() == fits[1].keys()
+    assert all(fits[0][name] == pytest.approx(fits[1][name]) for name in fits[0])
+
+    report = production.compare_with_challengers(ms, reg, fresh).toPandas()
+    actual = ms.toPandas().sort_values("row_index").drop_duplicates(["series_id", "year", "month_num"]).dropna(subset="actual_revenue")
+    tested = (actual.year == 2026) & (actual.month_num >= 7)
+    assert dict(zip(report.series_id, report.n_test)) == {s: int((actual[tested].series_id == s).sum()) for s in report.series_id}
+    assert dict(zip(report.series_id, report.n_train)) == {s: int((actual[~tested].series_id == s).sum()) for s in report.series_id}
+    better = report.challenger_mae.notna() & (report.champion_mae.isna() | (report.challenger_mae < report.champion_mae))
+    assert (report.promoted == better).all() and better.any()
+    assert (report.new_version[better] == report.version[better] + 1).all() and report.new_version[~better].isna().all()
+
+    promoted = fresh.join(spark.createDataFrame(report[better][["model_name"]]), "model_name")
+    for _ in range(2):
+        registry.promote_models(spark, str(tmp_path / "models"), promoted, reg)
+        stored = snapshots.read_current(spark, str(tmp_path / "models"))
+        assert stored.count() == reg.count() + better.sum() == stored.select("model_name", "version").distinct().count()
