@@ -31,27 +31,32 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub "
     "sup time tt u var wbr".split()
 )
-#: Words in class, id or role that mark a part beside the article.
+#: Words in class, id or role that mark readers' comments, and those that mark another part beside the article.
+COMMENTS = frozenset("comment comments comentarios disqus".split())
 BESIDE = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments comentarios consent cookie cookies "
-    "disqus footer form gdpr login masthead menu nav navbar navigation newsletter notice popup promo promoted related search share sharing "
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies footer form gdpr login masthead menu nav navbar navigation newsletter notice popup promo promoted related search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget complementary contentinfo".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Why text is left out: its part has a name from BESIDE, which may only describe the layout, or it is no article text for sure.
+NAMED, SURELY = 1, 2
+#: How text is marked as an article's: in a part that is named as standing beside it, or plainly.
+WRAPPED, PLAINLY = 1, 2
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _PATH = re.compile(r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)", re.I)
 
 
 class _Lines(HTMLParser):
-    """Collects (text, stands in an article) of each block of text."""
+    """Collects the text of each block and how it is marked as an article's (0 if it isn't)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # name, dropped, in an article
+        self.lines: list[tuple[str, int]] = []
+        self.open: list[tuple[str, int, int]] = []  # name, why it is left out, how it is marked
         self.text: list[str] = []
 
-    def state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def state(self) -> tuple[int, int]:
+        return self.open[-1][1:] if self.open else (0, 0)
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -69,13 +74,18 @@ class _Lines(HTMLParser):
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
         dropped, article = self.state()
-        names = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v)}
-        if tag in ("article", "main"):
-            dropped = dropped or bool(names & {"comment", "comments"})
-            article = True
+        # The id of a heading repeats its text.
+        telling = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        names = {w.lower() for k, v in attrs if k in telling and v for w in _NAME.findall(v)}
+        if tag not in ("html", "body") and (names & COMMENTS or tag in DROPPED):
+            dropped = SURELY
+        elif tag in ("article", "main"):
+            if dropped != SURELY:
+                dropped, article = 0, WRAPPED if dropped or article == WRAPPED else PLAINLY
         elif tag not in ("html", "body"):
             # The header of an article holds its title; any other header belongs to the site.
-            dropped = dropped or tag in DROPPED or bool(names & BESIDE) or not article and (tag == "header" or "header" in names)
+            beside = names & BESIDE or not article and (tag == "header" or "header" in names)
+            dropped = dropped or (NAMED if beside else 0)
         self.open.append((tag, dropped, article))
 
     def handle_startendtag(self, tag, attrs):
@@ -95,8 +105,13 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
-def page_lines(html: str | None) -> list[tuple[str, bool]]:
-    """The text lines of a page outside parts that are marked as no article; white space is collapsed."""
+def page_lines(html: str | None) -> list[tuple[str, int]]:
+    """The text lines of a page outside parts that are marked as no article; white space is collapsed.
+
+    An article in a part that is named like a sidebar or a menu counts if the page
+    has no other one and it is longer than the rest of the text: then the name
+    describes the layout.
+    """
     parser = _Lines()
     html = html or ""
     cut = html.rfind("<")
@@ -106,7 +121,9 @@ def page_lines(html: str | None) -> list[tuple[str, bool]]:
     parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.lines
+    size = [sum(len(text) for text, mark in parser.lines if mark == own) for own in (0, WRAPPED, PLAINLY)]
+    wrapped = not size[PLAINLY] and size[WRAPPED] > size[0]
+    return [(text, PLAINLY if mark else 0) for text, mark in parser.lines if wrapped or mark != WRAPPED]
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
@@ -154,9 +171,9 @@ def _main_text(page: tuple, neighbours: list) -> str:
 def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Every page in ``row`` with its main ``text``: the remaining blocks in page order, joined by empty lines.
 
-    A null or empty page has the empty text.  A page whose neighbours in path
-    order are on another host or have its own path (copies) is compared with
-    nothing.  Each task handles a range of the order, so a large host is spread
+    A null or empty page has the empty text.  A page without a marked article is
+    compared with the next page and with the last one before it that has another
+    path, if they are on its host.  Each task handles a range of the order, so a large host is spread
     over many tasks; the first and the last page of a range have one neighbour.
     """
     schema = StructType([StructField("row", pages.schema), StructField("text", StringType())])
@@ -167,7 +184,7 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
 
     def run(batches):
         # A page is written once the next one is known, so the last row of each batch waits.
-        before = now = waiting = None
+        before = now = waiting = None  # before: the last page with another path than now
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -176,7 +193,9 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
                 after = (_place(address.as_py()), page_lines(content.as_py()))
                 if now:
                     texts.append(_main_text(now, [before, after]))
-                before, now = now, after
+                if not now or now[0] != after[0]:
+                    before = now
+                now = after
             rows = pa.concat_arrays([*([waiting] if waiting is not None else []), row.slice(0, len(row) - 1)])
             waiting = row.slice(len(row) - 1)
             yield pa.RecordBatch.from_arrays([rows, pa.array(texts, pa.string())], ["row", "text"])

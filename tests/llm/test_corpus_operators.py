@@ -282,7 +282,28 @@ def test_main_text(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert found == {1: "T & U\n\nOne two three\n\nFour", 2: "", 3: "First", 4: "Second"}
     assert page_text.main_text(table.limit(0)).count() == 0
-    assert page_text.page_lines("<p>" + html.escape("a < b") + " &am") == [("a < b &am", False)]
+    assert page_text.page_lines("<p>" + html.escape("a < b") + " &am") == [("a < b &am", 0)]
+
+
+def test_names_that_describe_a_layout_or_repeat_a_heading_lose_no_text():
+    article = "<article><h2 id='search-engines'>Search engines</h2><p>They rank pages.</p><div class='share'>Post it</div></article>"
+    expected = ["Search engines", "They rank pages."]
+    teasers = "<section class='related'><article>Another story</article></section>"
+    comments = "<div id='comments'><article>Nice, thanks for all of this, I learned a lot from it today</article></div>"
+    for page in (article, f"<div class='with-sidebar'>{article}<div class='sidebar'>Links</div></div>", f"{article}{teasers}", f"<main>{article}{teasers}</main>"):
+        assert [text for text, _ in page_text.page_lines(page + comments)] == expected
+    assert page_text.page_lines(f"<div>A page without an article element.</div>{teasers}") == [("A page without an article element.", 0)]
+
+
+def test_pages_between_copies_are_compared_with_another_page(spark):
+    page = lambda i, path, own: (i, f"http://b.example/{path}", f"<div>Shared top</div><div>{own}</div><div>Shared end</div>")
+    data = [page(0, "a", "Zero"), *[page(i, f"b?{i}", "Copied") for i in range(1, 5)]]
+    table = spark.createDataFrame(data, "page_id long, url string, html string")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        assert {r.row.page_id: r.text for r in page_text.main_text(table).collect()} == {0: "Zero", **dict.fromkeys(range(1, 5), "Copied")}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
 def test_shared_passages_that_repeat_themselves_are_found(spark):
