@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revplan.functions.columns import (
+    CATEGORY_LABELS,
     ACTUALS_MARK,
     EXCLUDED_CATEGORIES,
     PIPELINE,
@@ -253,3 +254,65 @@ def vintage_revision(ledger: DataFrame, root: str = "monthly_data/") -> DataFram
         was_actual.alias("was_actual"),
         (was_actual & (F.abs(change) > 0.005)).alias("actual_moved"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw ``deal_ledger`` table.
+
+KEPT_ROWS_SQL = f"""
+WITH dated AS (
+  SELECT *, CAST(split_part(source_file, '/', 2) AS INTEGER) AS vintage_year,
+         CAST((position(lower(left(split_part(source_file, '/', 3), 3)) IN 'janfebmaraprmayjunjulaugsepoctnovdec') + 2) // 3 AS INTEGER) AS vintage_month
+  FROM deal_ledger),
+landed AS (
+  SELECT vintage_year, vintage_month, source_file, MAX(file_modified_at) AS landed_at,
+         ROW_NUMBER() OVER (PARTITION BY vintage_year, vintage_month ORDER BY MAX(file_modified_at) DESC, source_file DESC) AS age,
+         COUNT(*) OVER (PARTITION BY vintage_year, vintage_month) AS files
+  FROM dated GROUP BY vintage_year, vintage_month, source_file),
+kept AS (
+  SELECT DISTINCT d.*, lower(trim(revenue_category)) AS category
+  FROM dated d JOIN landed l ON d.source_file = l.source_file AND l.age = 1
+  WHERE lower(trim(revenue_category)) IN ('committed-signed', 'committed-unsigned', 'wtd. pipeline', '-')),
+long AS (
+  SELECT k.*, t AS month_num, CASE WHEN isfinite(amounts[t]) THEN amounts[t] ELSE 0 END AS amount
+  FROM (SELECT *, [{", ".join(MONTH_COLUMNS)}] AS amounts FROM kept) k, range(1, 13) r(t))
+"""
+
+CATEGORY_MIX_SQL = KEPT_ROWS_SQL + f""",
+rows AS (
+  SELECT d.vintage_year, d.vintage_month,
+         CASE lower(trim(revenue_category)) {" ".join(f"WHEN '{c.lower()}' THEN '{c}'" for c in CATEGORY_LABELS)} ELSE trim(revenue_category) END AS category,
+         {" + ".join(f"CASE WHEN isfinite({c}) THEN {c} ELSE 0 END" for c in MONTH_COLUMNS)} AS amount
+  FROM dated d JOIN landed l ON d.source_file = l.source_file AND l.age = 1)
+SELECT *, n_rows / SUM(n_rows) OVER w AS row_share, revenue / NULLIF(SUM(revenue) OVER w, 0) AS revenue_share
+FROM (SELECT vintage_year, vintage_month, category, COUNT(*) AS n_rows, SUM(amount) AS revenue FROM rows GROUP BY ALL)
+WINDOW w AS (PARTITION BY vintage_year, vintage_month)
+"""
+
+PROBABILITY_SUMMARY_SQL = KEPT_ROWS_SQL + """,
+percents AS (
+  SELECT vintage_year, vintage_month, CASE WHEN probability_per <= 1 THEN 100 * probability_per ELSE probability_per END AS p
+  FROM kept WHERE category = 'wtd. pipeline' AND NOT isnan(probability_per)),
+modes AS (
+  SELECT vintage_year, vintage_month, p FROM percents GROUP BY vintage_year, vintage_month, p
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY vintage_year, vintage_month ORDER BY COUNT(*) DESC, p) = 1)
+SELECT vintage_year, vintage_month, COUNT(*) AS n_values, AVG(s.p) AS mean_prob_pct, MEDIAN(s.p) AS median_prob_pct, any_value(m.p) AS mode_prob_pct
+FROM percents s JOIN modes m USING (vintage_year, vintage_month) GROUP BY ALL
+"""
+
+ANALYST_OUTLOOK_SQL = KEPT_ROWS_SQL + """
+SELECT client_code, vintage_year, vintage_month, COALESCE(SUM(amount) FILTER (WHERE month_num < vintage_month), 0) AS ytd_actual,
+       SUM(amount) FILTER (WHERE month_num >= vintage_month) AS rest_of_year, SUM(amount) AS year_end
+FROM long GROUP BY ALL
+"""
+
+VINTAGE_REVISION_SQL = KEPT_ROWS_SQL + """,
+sums AS (SELECT client_code, vintage_year AS year, vintage_month, CAST(month_num AS INTEGER) AS target_month, SUM(amount) AS amount FROM long GROUP BY ALL)
+SELECT c.client_code, c.year, c.target_month, c.vintage_month, p.amount AS previous, c.amount AS current, c.amount - p.amount AS change,
+       c.target_month < p.vintage_month AS was_actual, was_actual AND abs(c.amount - p.amount) > 0.005 AS actual_moved
+FROM sums c JOIN sums p ON p.client_code = c.client_code AND p.year = c.year AND p.target_month = c.target_month AND p.vintage_month = c.vintage_month - 1
+"""
+
+FORECAST_ACHIEVEMENT_SQL = f"""
+SELECT client_code, year, vintage_month, current AS actual, previous AS forecast, change AS gap, 100 * current / NULLIF(previous, 0) AS achievement_pct
+FROM ({VINTAGE_REVISION_SQL}) WHERE target_month = vintage_month - 1
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from revplan.functions.columns import SIGNED, UNSIGNED, finite, nz
 from revplan.functions.windows import with_rank
 from revplan.operators.evaluate import accuracy_metrics
-from revplan.operators.ledger import VINTAGE, client_vintage_totals, kept_revenue_rows, with_vintage
+from revplan.operators.ledger import KEPT_ROWS_SQL, VINTAGE, client_vintage_totals, kept_revenue_rows, with_vintage
 from revplan.sources.tables import MONTH_COLUMNS
 
 
@@ -152,26 +152,7 @@ def year_end_bridge(ledger: DataFrame, root: str = "monthly_data/") -> DataFrame
 
 _AMOUNTS = " + ".join(f"CASE WHEN isfinite({c}) THEN {c} ELSE 0 END" for c in MONTH_COLUMNS)
 
-_KEPT_SQL = f"""
-WITH dated AS (
-  SELECT *, CAST(split_part(source_file, '/', 2) AS INTEGER) AS vintage_year,
-         CAST((position(lower(left(split_part(source_file, '/', 3), 3)) IN 'janfebmaraprmayjunjulaugsepoctnovdec') + 2) // 3 AS INTEGER) AS vintage_month
-  FROM deal_ledger),
-landed AS (
-  SELECT vintage_year, vintage_month, source_file, MAX(file_modified_at) AS landed_at,
-         ROW_NUMBER() OVER (PARTITION BY vintage_year, vintage_month ORDER BY MAX(file_modified_at) DESC, source_file DESC) AS age,
-         COUNT(*) OVER (PARTITION BY vintage_year, vintage_month) AS files
-  FROM dated GROUP BY vintage_year, vintage_month, source_file),
-kept AS (
-  SELECT DISTINCT d.*, lower(trim(revenue_category)) AS category
-  FROM dated d JOIN landed l ON d.source_file = l.source_file AND l.age = 1
-  WHERE lower(trim(revenue_category)) IN ('committed-signed', 'committed-unsigned', 'wtd. pipeline', '-')),
-long AS (
-  SELECT k.*, t AS month_num, CASE WHEN isfinite(amounts[t]) THEN amounts[t] ELSE 0 END AS amount
-  FROM (SELECT *, [{", ".join(MONTH_COLUMNS)}] AS amounts FROM kept) k, range(1, 13) r(t))
-"""
-
-ANALYST_ACCURACY_BY_LEAD_SQL = _KEPT_SQL + """,
+ANALYST_ACCURACY_BY_LEAD_SQL = KEPT_ROWS_SQL + """,
 sums AS (SELECT business_unit, vintage_year, vintage_month, month_num, SUM(amount) AS amount
          FROM long WHERE business_unit IS NOT NULL GROUP BY ALL),
 latest AS (SELECT business_unit, vintage_year, MAX(vintage_month) AS last_month FROM sums GROUP BY ALL),
@@ -187,7 +168,7 @@ SELECT business_unit, CAST(lead AS INTEGER) AS lead, COUNT(*) AS n, AVG(abs(actu
 FROM cases GROUP BY ALL
 """
 
-VINTAGE_FORECAST_DRIFT_SQL = _KEPT_SQL + """,
+VINTAGE_FORECAST_DRIFT_SQL = KEPT_ROWS_SQL + """,
 clients AS (SELECT client_code, vintage_year, vintage_month, SUM(amount) AS year_end FROM long GROUP BY ALL),
 moved AS (
   SELECT *, LAG(vintage_month) OVER w AS previous_month, LAG(year_end) OVER w AS previous_year_end
@@ -199,7 +180,7 @@ SELECT ROW_NUMBER() OVER (ORDER BY round(abs(year_end - previous_year_end), 2) D
 FROM moved WHERE previous_month IS NOT NULL
 """
 
-RECONCILE_ACTUALS_SQL = _KEPT_SQL + """,
+RECONCILE_ACTUALS_SQL = KEPT_ROWS_SQL + """,
 sums AS (SELECT client_code, vintage_year AS year, vintage_month, month_num, SUM(amount) AS ledger_actual
          FROM long WHERE category IN ('committed-signed', 'committed-unsigned') GROUP BY ALL),
 planned AS (SELECT * FROM sums QUALIFY vintage_month = MAX(vintage_month) OVER (PARTITION BY client_code, year)),
@@ -210,7 +191,7 @@ SELECT client_code, year, CAST(month_num AS INTEGER) AS month_num, ledger_actual
 FROM (SELECT * FROM planned WHERE month_num < vintage_month) FULL JOIN booked USING (client_code, year, month_num)
 """
 
-RESEND_CHANGES_SQL = _KEPT_SQL + f""",
+RESEND_CHANGES_SQL = KEPT_ROWS_SQL + f""",
 lines AS (
   SELECT DISTINCT age, d.* EXCLUDE (source_file, file_modified_at)
   FROM dated d JOIN landed l ON d.source_file = l.source_file AND l.age <= 2 AND l.files >= 2),
@@ -225,7 +206,7 @@ SELECT vintage_year, vintage_month, client_code,
 FROM sides GROUP BY ALL
 """
 
-YEAR_END_BRIDGE_SQL = _KEPT_SQL + """,
+YEAR_END_BRIDGE_SQL = KEPT_ROWS_SQL + """,
 vintages AS (
   SELECT vintage_year, vintage_month, LAG(vintage_month) OVER (PARTITION BY vintage_year ORDER BY vintage_month) AS previous_month
   FROM (SELECT DISTINCT vintage_year, vintage_month FROM landed)),

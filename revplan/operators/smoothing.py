@@ -61,3 +61,11 @@ SELECT series_id, year, month_num,
             ELSE SUM(actual_revenue) OVER (PARTITION BY series_id, year, q ORDER BY month_num) END AS qtd
 FROM rows
 """
+
+TREND_SLOPE_SQL = """
+WITH rows AS (
+  SELECT *, year * 12 + month_num AS t FROM monthly_series QUALIFY ROW_NUMBER() OVER (PARTITION BY series_id, year, month_num ORDER BY row_index) = 1)
+SELECT r.series_id, r.year, r.month_num, CASE WHEN COUNT(p.t) > 1 THEN regr_slope(p.actual_revenue, p.t) END AS slope_6
+FROM rows r LEFT JOIN rows p ON p.series_id = r.series_id AND p.t BETWEEN r.t - 6 AND r.t - 1 AND p.actual_revenue IS NOT NULL
+GROUP BY r.series_id, r.year, r.month_num
+"""
