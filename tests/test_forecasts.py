@@ -83,6 +83,12 @@ def test_backtest_ignores_its_own_and_later_months(spark):
     assert len(before) == 78 and [before[k] for k in early] == pytest.approx([after[k] for k in early])
 
 
+def test_search_with_a_single_training_month(spark):
+    ms = series_table(spark, months(1, (2023, 1), (2025, 3)) + months(2, (2024, 12), (2025, 3), lambda i: 100.0 + i))
+    got = [r for r in production.model_search_backtest(ms).collect() if r.series_id == 2]
+    assert len(got) == 12 + 11 + 10 and [r.predicted for r in got] == pytest.approx([100.0] * len(got))
+
+
 def test_customers_with_any_history(spark):
     rows = months(1, (2024, 1), (2025, 7)) + months(2, (2025, 5), (2025, 7)) + months(3, (2024, 1), (2025, 6))
     got = {r.series_id: r for r in forecast.customer_year_end_forecast(series_table(spark, rows)).collect()}
