@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from revplan.operators import explain, forecast
+from revplan.operators import explain, forecast, series
 from revplan.plans import production
 from revplan.sources import registry, snapshots
 from revplan.sources.tables import MODEL_CONFIG, MODEL_REGISTRY, MONTHLY_SERIES, read_table
@@ -89,6 +91,12 @@ def test_search_with_a_single_training_month(spark):
     assert len(got) == 12 + 11 + 10 and [r.predicted for r in got] == pytest.approx([100.0] * len(got))
 
 
+def test_fits_of_small_groups_are_spread_over_tasks(spark):
+    rows = spark.range(40).withColumnRenamed("id", "series_id")
+    task = lambda pdf: pd.DataFrame({"task": [TaskContext.get().partitionId()]})
+    assert series.grouped_for_fits(rows, "series_id").applyInPandas(task, "task int").distinct().count() > 4
+
+
 def test_customers_with_any_history(spark):
     rows = months(1, (2024, 1), (2025, 7)) + months(2, (2025, 5), (2025, 7)) + months(3, (2024, 1), (2025, 6))
     got = {r.series_id: r for r in forecast.customer_year_end_forecast(series_table(spark, rows)).collect()}
