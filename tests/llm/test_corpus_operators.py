@@ -242,6 +242,15 @@ def test_shared_passages_are_found(docs, rows, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_shingles_of_all_documents_are_counted(spark):
+    rng = random.Random(5)
+    texts = [words(rng, 24, 10**6) for _ in range(90)]
+    table = spark.createDataFrame([(i, f"{t} a b c d e") for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    counts = passages.shingle_counts(table)
+    assert counts.sum() == 2 * 90 * 25 and counts[: passages.BUCKETS].max() in (90, 91) and counts[passages.BUCKETS :].max() in (90, 91)
+    assert (passages._ranks(counts) > 0).sum() == 2
+
+
 def test_every_pair_with_a_shared_passage_is_found(spark):
     # A line that all texts hold stands in the passages too, and unrelated texts stand between the holders.
     rng = random.Random(11)
