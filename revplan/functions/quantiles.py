@@ -36,13 +36,14 @@ def exact_quantiles(rows: DataFrame, keys, columns, wanted: dict[str, float]) ->
     keys = list(keys)
     group = [*keys, "column_name"]
 
-    def pairs(watched=lambda c: F.lit(True)):
-        """The finite values of ``watched`` columns as rows of (column_name, r, v)."""
-        each = [F.struct(F.lit(c).alias("column_name"), coarse_range(F.col(c)).alias("r"), F.when(is_finite(c) & watched(c), F.col(c)).alias("v")) for c in columns]
-        return F.inline(F.array(*each))
+    def pairs(table, *more):
+        """The finite values of all columns as rows of (keys, column_name, v, r), with columns of ``more`` named after theirs."""
+        # Conditions follow once the columns are rows: for all columns at once their code is too long to be compiled.
+        each = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"), *[F.col(f"{c}__{m}").alias(m) for m in more]) for c in columns]
+        return table.select(*keys, F.inline(F.array(*each))).where(is_finite("v")).withColumn("r", coarse_range(F.col("v")))
 
     before = Window.partitionBy(*group).orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = rows.select(*keys, pairs()).where("v is not null").groupBy(*group, "r").agg(F.count(F.lit(1)).alias("c")).withColumns(
+    ranges = pairs(rows).groupBy(*group, "r").agg(F.count(F.lit(1)).alias("c")).withColumns(
         {"below": F.coalesce(F.sum("c").over(before), F.lit(0)), "n": F.sum("c").over(Window.partitionBy(*group))}
     )
     # Positions (from 0) of the sorted values on both sides of each quantile.
@@ -54,9 +55,7 @@ def exact_quantiles(rows: DataFrame, keys, columns, wanted: dict[str, float]) ->
     ranges = ranges.where(functools.reduce(operator.or_, holds)).select(*group, "r", "below", F.array_compact(here).alias("sides"))
     hit = written(ranges, "quantile-ranges")
     watched = hit.groupBy(*keys).agg(*[F.collect_set(F.when(F.col("column_name") == c, F.col("r"))).alias(f"{c}__ranges") for c in columns])
-    close = rows.select(*keys, *columns).join(written(watched, "watched-ranges"), keys).select(
-        *keys, pairs(lambda c: F.array_contains(f"{c}__ranges", coarse_range(F.col(c))))
-    ).where("v is not null")
+    close = pairs(rows.select(*keys, *columns).join(written(watched, "watched-ranges"), keys), "ranges").where(F.array_contains("ranges", F.col("r")))
     upto = Window.partitionBy(*group, "r").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     counts = close.groupBy(*group, "r", "v").agg(F.count(F.lit(1)).alias("c")).withColumn("to", F.sum("c").over(upto))
     found = counts.join(hit, [*group, "r"]).select(*group, "v", "c", (F.col("below") + F.col("to")).alias("to"), F.explode("sides").alias("s"))

@@ -179,10 +179,13 @@ def _beyond_fences(ledger: DataFrame, quartiles: DataFrame, k: float) -> DataFra
     """Amounts more than ``k`` interquartile ranges outside the quartiles q1 and q3 of their file and column."""
     spread = F.col("q3") - F.col("q1")
     fences = quartiles.withColumns({"lower": F.col("q1") - k * spread, "upper": F.col("q3") + k * spread})
-    bounds = fences.groupBy("source_file").agg(F.map_from_entries(F.collect_list(F.struct("column_name", F.struct("lower", "upper")))).alias("b"))
-    far = [F.when(is_finite(c) & ((F.col(c) < F.col("b")[c]["lower"]) | (F.col(c) > F.col("b")[c]["upper"])), F.lit(c)) for c in MONTH_COLUMNS]
-    # Only amounts beyond the fences become rows.
-    hits = ledger.select("source_file", *MONTH_COLUMNS).join(bounds, "source_file").select("source_file", F.explode(F.array_compact(F.array(*far))).alias("column_name"))
+    bounds = fences.groupBy("source_file").agg(
+        *[F.any_value(F.when(F.col("column_name") == c, F.struct("lower", "upper")), True).alias(f"{c}__bounds") for c in MONTH_COLUMNS]
+    )
+    amounts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.col(f"{c}__bounds").alias("b")) for c in MONTH_COLUMNS])
+    hits = ledger.select("source_file", *MONTH_COLUMNS).join(bounds, "source_file").select("source_file", F.inline(amounts)).where(
+        is_finite("value") & ((F.col("value") < F.col("b.lower")) | (F.col("value") > F.col("b.upper")))
+    )
     counts = hits.groupBy("source_file", "column_name").agg(F.count(F.lit(1)).alias("n_outliers"))
     return fences.join(counts, ["source_file", "column_name"], "left").withColumn("n_outliers", F.coalesce("n_outliers", F.lit(0)))
 

@@ -92,3 +92,18 @@ def test_constant_columns_print_plain_decimals(spark, small_dir):
     found = {r.column_name: r.value for r in quality.dq_constant_columns(table.withColumn("source_file", F.lit("a"))).collect()}
     expected = ["10000000.0", "-15000000.0", "123456789.12", "0.00001", "-0.000000125", "0.0", "123.5", "1" + "0" * 22 + ".0"]
     assert [found[c] for c in MONTH_COLUMNS[: len(values)]] == expected
+
+
+def test_quartiles_of_many_columns_run_as_compiled_code(spark):
+    # The JVM only interprets methods of more than 8000 bytes of code.
+    columns = ", ".join(f"{c} double" for c in quality.NUMERIC_COLUMNS)
+    rows = spark.createDataFrame([("a", *[float(i * k) for k in range(13)]) for i in range(9)], f"source_file string, {columns}")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = exact_quantiles(rows, ["source_file"], quality.NUMERIC_COLUMNS, {"median": 0.5})
+        stages = found._jdf.queryExecution().debug().codegenToSeq()
+        sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+        assert {r.column_name: r.median for r in found.collect()} == {c: 4.0 * k for k, c in enumerate(quality.NUMERIC_COLUMNS)}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(sizes) <= 8000
