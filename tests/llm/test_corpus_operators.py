@@ -232,6 +232,17 @@ def test_lattice_cells_recall_at_the_threshold():
     assert (x[:, :, :, None] == y[:, :, None, :]).any(axis=(1, 2, 3)).mean() > 0.99
 
 
+def test_texts_are_sent_around_once_to_remove_repeats(spark, docs):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        assert "ReusedExchange" in repeated_text.remove_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def test_shared_passages_are_found(docs, rows, empty):
     found = {(r.doc_id, r.other_id): r for r in passages.repeated_passages(docs).collect()}
     at = {t: i for i, t in reversed(rows) if t}
