@@ -243,13 +243,23 @@ def test_texts_are_sent_around_once_to_remove_repeats(spark, docs):
             spark.conf.unset(name)
 
 
+def passage_classes(found):
+    """The documents of each class of passages."""
+    return {frozenset(r.doc_id for r in found if r.passage_id == p) for p in {r.passage_id for r in found}}
+
+
+def pairs_within(classes):
+    return {(a, b) for docs in classes for a in docs for b in docs if a > b}
+
+
 def test_shared_passages_are_found(docs, rows, empty):
-    found = {(r.doc_id, r.other_id): r for r in passages.repeated_passages(docs).collect()}
+    found = passages.repeated_passages(docs).collect()
     at = {t: i for i, t in reversed(rows) if t}
     front = next(i for t, i in at.items() if t.startswith(rows[64][1].split()[0]) and t.endswith(rows[4][1]) and i != 4)
-    assert (front, 63) in found and found[front, 63].n_words >= 70 and found[front, 63].similarity >= 0.8
-    assert all(r.n_words >= 50 and a > b for (a, b), r in found.items())
-    assert not any(i in (5, 6, 7, 8) for pair in found for i in pair)
+    assert tuple(sorted((front, 63), reverse=True)) in pairs_within(passage_classes(found))
+    assert all(any(r.n_words >= 70 and r.similarity >= 0.8 for r in found if r.doc_id == i) for i in (front, 63))
+    assert all(r.n_words >= 50 and r.other_n_words >= 50 and r.doc_id != r.other_id for r in found)
+    assert not any(i in (5, 6, 7, 8) for r in found for i in (r.doc_id, r.other_id))
     assert passages.repeated_passages(empty).count() == 0
 
 
@@ -269,12 +279,24 @@ def test_every_pair_with_a_shared_passage_is_found(spark):
     data = [(i, f"{words(rng, 60, 5000)} {shared[i // 3 % 12] if i % 3 == 1 else words(rng, 30, 5000)} {line} {words(rng, 60, 5000)}") for i in range(144)]
     data += [(200 + i, data[1][1]) for i in range(3)]
     table = spark.createDataFrame(data, "doc_id long, text string").repartition(5)
-    found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(table).collect()}
-    holders = [i for i in range(144) if i % 3 == 1]
-    expected = {(a, b) for a in holders for b in holders if a > b and a // 3 % 12 == b // 3 % 12}
-    assert expected <= found
-    assert {a for a, _ in found - expected} <= {200, 201, 202}
-    assert {a for a, b in found if b in (1, 200, 201)} >= {200, 201, 202}
+    found = passages.repeated_passages(table).collect()
+    expected = [{i for i in range(144) if i % 3 == 1 and i // 3 % 12 == k} for k in range(12)]
+    expected[0] |= {200, 201, 202}
+    assert passage_classes(found) == {frozenset(docs) for docs in expected}
+
+
+def test_passages_of_large_groups_have_few_rows_per_document(spark):
+    rng = random.Random(13)
+    passage, text = words(rng, 60, 5000), words(rng, 150, 5000).split()
+    around = [f"{words(rng, 60, 5000)} {passage} {words(rng, 60, 5000)}" for _ in range(80)]
+    near = [" ".join("x" if i == k else w for i, w in enumerate(text)) for k in range(80)]
+    table = spark.createDataFrame(list(enumerate(around + near)), "doc_id long, text string").repartition(5)
+    found = passages.repeated_passages(table).collect()
+    assert sorted(r.doc_id for r in found if r.doc_id < 80) == list(range(80))
+    assert all(r.n_words >= 60 for r in found if r.doc_id < 80)
+    # An edit may divide a near copy in two passages.
+    assert len(found) <= 80 + 2 * 80
+    assert {frozenset(range(80)), frozenset(range(80, 160))} <= passage_classes(found)
 
 
 def test_quality_rejects_what_labels_reject(spark, docs, empty):
@@ -339,5 +361,5 @@ def test_shared_passages_that_repeat_themselves_are_found(spark):
     table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
     sets = [{tuple(t[i : i + 46]) for i in range(len(t) - 45)} for t in texts]
     shared = {(j, i) for i in range(len(texts)) for j in range(i + 1, len(texts)) if sets[i] & sets[j]}
-    found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(table).collect()}
+    found = pairs_within(passage_classes(passages.repeated_passages(table).collect()))
     assert len(shared) == len(texts) // 2 and len(found & shared) >= 0.9 * len(shared) and found <= shared
