@@ -13,6 +13,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -299,6 +300,25 @@ def test_passages_of_large_groups_have_few_rows_per_document(spark):
     assert {frozenset(range(80)), frozenset(range(80, 160))} <= passage_classes(found)
 
 
+def test_texts_that_share_a_line_are_not_all_compared():
+    def links(n, marks, classes):
+        """Pairs of documents compared, of ``n`` windows in as many documents with an equal minimum."""
+        size = np.zeros(n, np.int64)
+        columns = [size, np.arange(n), size + 50, size + 60, size + 120, np.resize(marks, n), np.resize(classes, n)]
+        batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", *passages._WINDOW, "marks", "class"])
+        found = passages._meet_rest(iter([batch]), 46)
+        return {pair for links in found for pair in zip(links.column("doc").to_pylist(), links.column("other").to_pylist())}
+
+    apart = np.arange(1, 4001)
+    assert not links(4000, apart << 16 | apart, apart)
+    # Few texts are all compared, and of many those whose surroundings agree on either side.
+    assert len(links(10, apart << 16 | apart, apart)) == 45
+    assert links(4000, np.append(apart[:-1], 7) << 16 | apart, apart) == {(3999, 6)}
+    assert links(4000, apart << 16 | np.append(apart[:-1], 7), apart) == {(3999, 6)}
+    # A text outside a class is compared with a few of its members.
+    assert 0 < len(links(4000, [1 << 16 | 1], np.append(np.zeros(3999, np.int64), 1))) <= passages.FEW
+
+
 def test_quality_rejects_what_labels_reject(spark, docs, empty):
     rng = random.Random(6)
     data = [(i, words(rng, 80) + (" vile scum" if i % 5 == 0 else ""), 1) for i in range(1500)]
