ingest_vintages: find each file's sample rows without shuffling the ledger

Symptom: The quality checks of ingest_vintages sent every ledger row over the network to pick five sample rows a file, and read the ledger once more for the typical number of rows.
Evidence: On 0.01 GB the query read 1,532,455 rows and shuffled 78 MB; one stage wrote all rows of the ledger only to join them with a few hashes.
Fix: The hashes of the sample and the counts of each file are written once as small tables, so the join can leave the ledger's rows where they are and the typical size comes from the counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2114 -> 1469 s, shuffle 7.63 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 25.29 -> 19.34 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 671 -> 705 MB; at 6 GB of input CPU 8213 -> 5321 s, shuffle 45.46 -> 18.08 GB, spill 0.00 -> 0.00 GB, read 152.43 -> 117.04 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 1775 -> 1458 s, shuffle 7.65 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 25.27 -> 19.48 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 671 -> 705 MB.

@@ -205,7 +205,9 @@ def dq_sample(ledger: DataFrame, rows: int = 5) -> DataFrame:
     """
     hashed = ledger.withColumn("row_hash", F.xxhash64(*ledger.columns))
     chosen = hashed.groupBy("source_file", F.pmod("row_hash", F.lit(rows)).alias("class")).agg(F.min("row_hash").alias("row_hash"))
-    return hashed.join(chosen.drop("class"), ["source_file", "row_hash"], "left_semi").dropDuplicates(["source_file", "row_hash"]).drop("row_hash")
+    # Written, so that its size is known: while it is small, the ledger's rows stay where they are and aren't shuffled to find it.
+    chosen = written(chosen.drop("class"), "sample-hashes")
+    return hashed.join(chosen, ["source_file", "row_hash"], "left_semi").dropDuplicates(["source_file", "row_hash"]).drop("row_hash")
 
 
 def _plain_decimal(text: F.Column) -> F.Column:
@@ -372,7 +374,8 @@ def file_checks(ledger: DataFrame, gate: float = 50.0) -> DataFrame:
     )
     sample = dq_sample(rows.drop("n_unreadable"))
     sample = sample.groupBy("source_file").agg(F.collect_list(F.struct(*[c for c in sample.columns if c != "source_file"])).alias("sample"))
-    prof = file_profile(rows)
+    # Written, since the typical size and the checks both need it.
+    prof = written(file_profile(rows), "file-profile")
     typical = F.broadcast(prof.agg(F.percentile_approx("n_rows", 0.5).alias("typical")))
     for more in (distinct, _file_statistics(rows), shares, sample):
         prof = prof.join(more, "source_file", "left")

@@ -40,6 +40,13 @@ def sound(spark, file="good"):
     )
 
 
+def test_finding_the_sample_does_not_shuffle_the_ledger(spark):
+    ledger = sound(spark).drop("id").crossJoin(spark.range(20_000).select())
+    sample = quality.dq_sample(ledger)
+    assert "SortMergeJoin" not in sample._jdf.queryExecution().executedPlan().toString()
+    assert 1 <= sample.count() <= 5
+
+
 def statuses(ledger):
     found = {}
     for r in quality.quality_report(ledger).collect():
