ingest_vintages: make a batch's rows distinct once, for its checks and its tables

Symptom: ingest_vintages removed repeated rows twice, once to count them and once for the stored tables, and each time shuffled the whole ledger.
Evidence: On 0.09 GB, counted from before the sample's rows stopped being shuffled, the query read 15,330,676 rows, shuffled 744 MB and took 157 CPU seconds. The slowest stage split each row's path again for every use of its vintage.
Fix: The distinct rows are kept once, with only the columns that the tables read, and the check for repeats counts them. The vintage is read before repeats are removed, where its parts are shared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2114 -> 1469 s, shuffle 7.63 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 25.29 -> 19.34 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 671 -> 705 MB; at 6 GB of input CPU 8213 -> 5321 s, shuffle 45.46 -> 18.08 GB, spill 0.00 -> 0.00 GB, read 152.43 -> 117.04 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 1775 -> 1458 s, shuffle 7.65 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 25.27 -> 19.48 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 671 -> 705 MB.

@@ -58,9 +58,12 @@ def latest_vintage_rows(ledger: DataFrame) -> DataFrame:
     return ledger.join(latest_files(ledger).select("source_file"), "source_file", "left_semi")
 
 
-def distinct_rows(ledger: DataFrame) -> DataFrame:
-    """Exact repeated rows count once (every column equal; null equals null, NaN equals NaN)."""
-    return ledger.dropDuplicates()
+def distinct_rows(ledger: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Exact repeated rows count once (every column equal; null equals null, NaN equals NaN).
+
+    ``columns`` names those to compare if the others follow from them.
+    """
+    return ledger.dropDuplicates(columns)
 
 
 def kept_revenue_rows(ledger: DataFrame, root: str = "monthly_data/") -> DataFrame:

@@ -358,9 +358,11 @@ def _file_statistics(rows: DataFrame) -> DataFrame:
     return per_file.join(far, "source_file", "left")
 
 
-def file_checks(ledger: DataFrame, gate: float = 50.0) -> DataFrame:
+def file_checks(ledger: DataFrame, gate: float = 50.0, distinct: DataFrame | None = None) -> DataFrame:
     """One row per file: its health score, counts of failed and doubtful checks, and all twenty ``checks``.
 
+    ``distinct`` holds the ledger's rows without their repeats, if the caller has them.
+
     Each check has a name, a value, a status (pass, warn or fail) and a detail
     that names columns or holds statistics, category shares or sample rows as
     JSON.  The thresholds are this engine's own choice.  The last check is the
@@ -368,7 +370,7 @@ def file_checks(ledger: DataFrame, gate: float = 50.0) -> DataFrame:
     """
     layout = declared_layout(ledger)
     rows = layout.rows
-    distinct = rows.dropDuplicates().groupBy("source_file").agg(F.count(F.lit(1)).alias("n_distinct"))
+    distinct = (rows.dropDuplicates() if distinct is None else distinct).groupBy("source_file").agg(F.count(F.lit(1)).alias("n_distinct"))
     shares = rows.groupBy("source_file", F.trim("revenue_category").alias("category")).agg(F.count(F.lit(1)).alias("rows")).groupBy("source_file").agg(
         F.max("rows").alias("largest"), F.sort_array(F.collect_list(F.struct("rows", "category")), asc=False).alias("categories")
     )
@@ -429,11 +431,11 @@ def quality_report(ledger: DataFrame, gate: float = 50.0, root: str = "monthly_d
     )
 
 
-def dq_health_score(ledger: DataFrame, gate: float = 50.0, root: str = "monthly_data/") -> DataFrame:
+def dq_health_score(ledger: DataFrame, gate: float = 50.0, root: str = "monthly_data/", distinct: DataFrame | None = None) -> DataFrame:
     """One 0-100 score per file and whether it may run: its score must reach ``gate``."""
     from revplan.operators.ledger import with_vintage
 
-    return with_vintage(file_checks(ledger, gate), root).select(
+    return with_vintage(file_checks(ledger, gate, distinct), root).select(
         "source_file", "vintage_year", "vintage_month", "health_score", "n_checks", "n_fail", "n_warn", "may_run"
     )
 

@@ -23,6 +23,8 @@ from revplan.sources import snapshots
 from revplan.sources.tables import MONTH_COLUMNS
 
 ORDER = ["file_modified_at", "source_file"]
+#: What the stored tables below read of the rows that ``file_rows`` returns.
+TABLE_COLUMNS = [*ORDER, *VINTAGE, "client_code", "business_unit", "category", "probability_per", *MONTH_COLUMNS]
 
 
 def file_rows(ledger: DataFrame, root: str = "monthly_data/") -> DataFrame:
@@ -32,8 +34,8 @@ def file_rows(ledger: DataFrame, root: str = "monthly_data/") -> DataFrame:
     """
     if "category" in ledger.columns:
         return ledger
-    df = distinct_rows(ledger)
-    df = with_vintage(df, root).withColumn("category", canonical_category("revenue_category"))
+    # The vintage comes first: as part of the aggregation's result, its path would be split again for every use.
+    df = distinct_rows(with_vintage(ledger, root), ledger.columns).withColumn("category", canonical_category("revenue_category"))
     return df.withColumns({c: finite(c) for c in MONTH_COLUMNS})
 
 

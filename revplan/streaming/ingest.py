@@ -75,16 +75,19 @@ def apply_batch(spark: SparkSession, batch: DataFrame, tables_dir: str, gate: fl
     # A stream plans without adaptive execution; the work on a batch is ordinary and fares better with it.
     batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
     batch = conform(batch, DEAL_LEDGER, "deal_ledger")
-    snapshots.upsert(spark, f"{tables_dir}/quality", quality.dq_health_score(batch, root=root), ["source_file"], part=VINTAGE)
-    if gate is not None:
-        scores = snapshots.read_current(spark, f"{tables_dir}/quality")
-        batch = quality.gate_files(batch, scores.withColumn("may_run", F.col("health_score") >= gate))
-    rows = vintages.file_rows(batch, root).persist()
+    # Both the check for repeated rows and the tables need the distinct rows.
+    distinct = vintages.file_rows(batch, root).select(vintages.TABLE_COLUMNS).persist()
     try:
+        scores = quality.dq_health_score(batch, root=root, distinct=distinct)
+        snapshots.upsert(spark, f"{tables_dir}/quality", scores, ["source_file"], part=VINTAGE)
+        rows = distinct
+        if gate is not None:
+            scores = snapshots.read_current(spark, f"{tables_dir}/quality")
+            rows = quality.gate_files(distinct, scores.withColumn("may_run", F.col("health_score") >= gate))
         for table in vintages.TABLES:
             table.apply(spark, tables_dir, rows, root)
     finally:
-        rows.unpersist()
+        distinct.unpersist()
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, tables_dir: str, checkpoint: str | None = None, gate: float | None = 50.0, root: str = ""):

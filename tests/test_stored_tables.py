@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from revplan.operators import forecast, impute, series, vintages
+from revplan.operators import forecast, impute, quality, series, vintages
 from revplan.plans import production
 from revplan.sources import snapshots
 from revplan.sources.tables import read_table
@@ -139,3 +139,23 @@ def test_ingest_stops_restarts_and_replays(spark, odd_dir, tmp_path):
     run("two")  # a new checkpoint reads every file again
     assert {n: len(r) for n, r in stored().items()} == {n: len(r) for n, r in got.items()}
     assert rounded(ingest.stored_table(spark, tables, "vintage_clients").select(whole.columns)).exceptAll(rounded(whole)).count() == 0
+
+
+def test_vintage_is_not_worked_out_inside_the_aggregation(spark, small_dir):
+    months = vintages.file_rows(read_table(spark, small_dir, "deal_ledger")).select("vintage_month")
+    plan = months._jdf.queryExecution().optimizedPlan().toString()
+    steps = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert steps and not any("split(" in line for line in steps)
+
+
+def test_gate_holds_files_back_but_keeps_their_scores(spark, odd_dir, tmp_path):
+    ledger = read_table(spark, odd_dir, "deal_ledger")
+    scores = {r.source_file: r.health_score for r in quality.dq_health_score(ledger).collect()}
+    gate = sorted(scores.values())[len(scores) // 2]
+    ingest.apply_batch(spark, ledger, str(tmp_path), gate, "monthly_data/")
+    assert {r.source_file: r.health_score for r in ingest.stored_table(spark, str(tmp_path), "quality").collect()} == pytest.approx(scores)
+    passed = vintages.ingest_vintages(ledger.filter(F.col("source_file").isin([f for f, score in scores.items() if score >= gate])))
+    assert min(scores.values()) < gate and passed.count() > 0
+    rounded = lambda df: df.select("client_code", "vintage_year", "vintage_month", "source_file", *[F.round(c, 2) for c in ("signed", "unsigned", "pipeline")])
+    got = rounded(ingest.stored_table(spark, str(tmp_path), "vintage_clients"))
+    assert got.exceptAll(rounded(passed)).count() == rounded(passed).exceptAll(got).count() == 0
