@@ -65,7 +65,8 @@ TYPES = ["empty", "integer", "decimal", "text"]
 def _type_rank(c: str) -> F.Column:
     """Place in ``TYPES`` of the narrowest type that holds a text."""
     number = F.when(~F.col(c).rlike("(?i)[0-9.][df]\\s*$|x"), F.col(c).try_cast("double"))
-    return F.when(F.col(c).isNull(), 0).when(number.isNull(), 3).when(number % 1 == 0, 1).otherwise(2)
+    # The number stands here once, since every further use in a condition would parse the text again.
+    return F.when(F.col(c).isNull(), 0).otherwise(F.coalesce(F.lit(2) - (number % 1 == 0).cast("int"), F.lit(3)))
 
 
 def file_layout_changes(spark: SparkSession, root: str) -> DataFrame:

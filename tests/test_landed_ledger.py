@@ -7,7 +7,7 @@ import os
 import pandas as pd
 import pytest
 
-from revplan.sources.landed_ledger import file_layout_changes, read_landed_files
+from revplan.sources.landed_ledger import _type_rank, file_layout_changes, read_landed_files
 from revplan.sources.tables import MONTH_COLUMNS, MissingColumnError
 
 
@@ -59,3 +59,8 @@ def test_layout_changes(spark, tmp_path):
         ("6.csv", "5.csv", "empty", "text"), ("7.csv", "6.csv", "text", "decimal"),
     ]
     assert [(r.previous_name, r.name) for r in got if r.column_name == "forecast_may"] == [("forecast_may", "Forecast_May")]
+
+
+def test_each_text_is_parsed_once(spark):
+    texts = spark.range(9).selectExpr("string(id) as c")
+    assert texts.select(_type_rank("c").alias("rank"))._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
